@@ -1,0 +1,32 @@
+"""Each published query against its DuckDB statement, on a regular and an odd table set."""
+
+from __future__ import annotations
+
+import pytest
+
+from ballast.jobs import portfolio as portfolio_jobs
+from ballast.jobs.common import reference_sql
+from tests.support import assert_same_rows, duck_rows, warehouse
+
+QUERIES = {
+    "typed_scan_holdings": portfolio_jobs.typed_scan_holdings,
+    "position_weights": portfolio_jobs.position_weights,
+    "asset_allocation": portfolio_jobs.asset_allocation,
+    "top_positions": portfolio_jobs.top_positions,
+    "herfindahl_index": portfolio_jobs.herfindahl_index,
+    "stress_test": portfolio_jobs.stress_test,
+    "growth_projection": portfolio_jobs.growth_projection,
+    "rebalance_actions": portfolio_jobs.rebalance_actions,
+    "concentration_actions": portfolio_jobs.concentration_actions,
+    "action_plan": portfolio_jobs.action_plan,
+    "portfolio_factor_exposure": portfolio_jobs.portfolio_factor_exposure,
+    "goal_contribution": portfolio_jobs.goal_contribution,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sql(spark, name, folder):
+    location = warehouse(folder)
+    expected = duck_rows(reference_sql(name), location)
+    assert_same_rows(QUERIES[name](spark, location), expected)
