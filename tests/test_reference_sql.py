@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ballast.jobs import benchmarks as benchmark_jobs
 from ballast.jobs import portfolio as portfolio_jobs
 from ballast.jobs.common import reference_sql
 from tests.support import assert_same_rows, duck_rows, warehouse
@@ -21,6 +22,31 @@ QUERIES = {
     "action_plan": portfolio_jobs.action_plan,
     "portfolio_factor_exposure": portfolio_jobs.portfolio_factor_exposure,
     "goal_contribution": portfolio_jobs.goal_contribution,
+    "typed_scan_benchmark_returns": benchmark_jobs.typed_scan_benchmark_returns,
+    "fx_normalized_returns": benchmark_jobs.fx_normalized_returns,
+    "monthly_returns": benchmark_jobs.monthly_returns,
+    "monthly_drawdown": benchmark_jobs.monthly_drawdown,
+    "drawdown_summary": benchmark_jobs.drawdown_summary,
+    "trailing_returns": benchmark_jobs.trailing_returns,
+    "benchmark_overview": benchmark_jobs.benchmark_overview,
+    "ticker_daily_returns": benchmark_jobs.ticker_daily_returns,
+    "price_vs_sma": benchmark_jobs.price_vs_sma,
+    "latest_constituents": benchmark_jobs.latest_constituents,
+    "latest_fundamentals": benchmark_jobs.latest_fundamentals,
+    "weighted_fundamentals": benchmark_jobs.weighted_fundamentals,
+    "attribution_fact": benchmark_jobs.attribution_fact,
+    "top_constituents": benchmark_jobs.top_constituents,
+    "sector_country_exposure": benchmark_jobs.sector_country_exposure,
+    "weight_drift": benchmark_jobs.weight_drift,
+    "valuation_trend": benchmark_jobs.valuation_trend,
+    "return_attribution_sector": benchmark_jobs.return_attribution_sector,
+    "return_attribution_country": benchmark_jobs.return_attribution_country,
+    "benchmark_freshness": benchmark_jobs.benchmark_freshness,
+    "data_quality_checks": benchmark_jobs.data_quality_checks,
+    "extreme_returns_detail": benchmark_jobs.extreme_returns_detail,
+    "primary_key_check": benchmark_jobs.primary_key_check,
+    "calendar_gaps": benchmark_jobs.calendar_gaps,
+    "data_health_report": benchmark_jobs.data_health_report,
 }
 
 
