@@ -18,11 +18,6 @@ def typed_scan_benchmark_returns(spark: SparkSession, warehouse: str) -> DataFra
     return typed_scan(spark, "benchmark_returns", warehouse)
 
 
-def returns_fx_rows(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The USD return table rows that ``returns_fx_build`` would store."""
-    return PF.returns_fx_build(typed_scan(spark, "benchmark_returns", warehouse))
-
-
 def fx_normalized_returns(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return PF.fx_normalized_returns(typed_scan(spark, "benchmark_returns", warehouse),
                                     typed_scan(spark, "benchmark_master", warehouse), as_of, 12)
