@@ -156,6 +156,8 @@ def portfolio_summary(classes: DataFrame, params: PortfolioParams = PortfolioPar
             F.col("asset_class"), class_value.alias("value"), F.col("rows")))).alias("classes"),
     ]
     aggs += [_stress_pnl(s).alias(f"_pnl_{i}") for i, s in enumerate(params.scenarios)]
+    aggs += [F.sum(F.when(F.col("asset_class") == F.lit(c), class_value)).alias(f"_target_value_{i}")
+             for i, (c, _) in enumerate(params.targets)]
     out = classes.groupBy("portfolio_id").agg(*aggs)
     total = F.col("total_value")
     usable = total.isNotNull() & (total != 0)
@@ -190,12 +192,13 @@ def asset_allocation(holdings: DataFrame) -> DataFrame:
                                                    F.sum("value").over(per_portfolio)))
 
 
-def top_positions(holdings: DataFrame, k: int = 5) -> DataFrame:
+def top_positions(holdings: DataFrame, k: int = 5, totals: DataFrame | None = None) -> DataFrame:
     """The ``k`` largest positions per portfolio by value (NULLs last).
 
     Ties break by symbol, then holding_id. The rank filter becomes a
     per-partition top-k ahead of the shuffle, so at most ``k`` rows per
-    portfolio and map task move.
+    portfolio and map task move. ``totals`` (``portfolio_id, total_value``)
+    may be passed when already computed, e.g. from ``portfolio_summary``.
     """
     valued = _with_value(holdings)
     order = Window.partitionBy("portfolio_id").orderBy(
@@ -203,8 +206,9 @@ def top_positions(holdings: DataFrame, k: int = 5) -> DataFrame:
         F.col("holding_id").asc_nulls_last())
     ranked = (valued.withColumn("rank", F.row_number().over(order))
               .where(F.col("rank") <= k))
-    totals = valued.groupBy("portfolio_id").agg(F.sum("value").alias("total_value"))
-    return (ranked.join(totals, "portfolio_id", "left")
+    if totals is None:
+        totals = valued.groupBy("portfolio_id").agg(F.sum("value").alias("total_value"))
+    return (ranked.join(totals.select("portfolio_id", "total_value"), "portfolio_id", "left")
             .select("portfolio_id", F.col("rank").cast("int").alias("rank"), "symbol",
                     "asset_class", "value",
                     F.try_divide(F.col("value"), F.col("total_value")).alias("weight")))
@@ -229,7 +233,11 @@ def stress_test(holdings: DataFrame, scenarios: tuple[Scenario, ...] = REFERENCE
     scenarios), NULL classes included. ``pnl_pct`` is 0 when the total is 0.
     """
     params = PortfolioParams(scenarios=tuple(scenarios))
-    summary = portfolio_summary(class_summary(holdings), params)
+    return stress_rows(portfolio_summary(class_summary(holdings), params), params)
+
+
+def stress_rows(summary: DataFrame, params: PortfolioParams) -> DataFrame:
+    """``stress_test`` rows from a ``portfolio_summary`` built with ``params``."""
     return (summary.select("portfolio_id", F.inline(_stress_rows(params)))
             .select("portfolio_id", "name", "description", "pnl", "pnl_pct"))
 
@@ -255,6 +263,11 @@ def growth_projection(holdings: DataFrame, expected_returns: dict[str, float] |
     params = PortfolioParams(expected_returns=dict(
         REFERENCE_EXPECTED_RETURNS if expected_returns is None else expected_returns))
     summary = portfolio_summary(class_summary(holdings, params.expected_returns), params)
+    return projection_rows(summary, contribution, months)
+
+
+def projection_rows(summary: DataFrame, contribution: float, months: int) -> DataFrame:
+    """``growth_projection`` rows from a ``portfolio_summary``."""
     if months < 1:
         return summary.select("portfolio_id", F.lit(0).alias("month"),
                               F.lit(0.0).alias("projected_value")).where(F.lit(False))
@@ -266,21 +279,15 @@ def growth_projection(holdings: DataFrame, expected_returns: dict[str, float] |
                     .alias("projected_value")))
 
 
-def _class_is(asset_class: str):
-    return lambda x: x["asset_class"] == F.lit(asset_class)
-
-
 def _rebalance_rows(targets: tuple[tuple[str, float], ...], threshold: float) -> Column:
-    """Array of rebalance actions from a ``portfolio_summary`` row."""
+    """Array of rebalance actions from a ``portfolio_summary`` row built with
+    the same ``targets`` (its ``_target_value_<i>`` is NULL when not held)."""
     rows = []
-    alloc_total = F.col("allocated_value")
     total = F.col("total_value_or_zero")
-    for ordinal, (asset_class, target) in enumerate(targets, start=1):
-        match = F.filter(F.col("classes"), _class_is(asset_class))
-        held = F.size(match) > 0
-        weight = F.try_divide(F.aggregate(match, F.lit(0.0), lambda acc, x: acc + x["value"]),
-                              alloc_total)
-        current = F.when(held, weight).otherwise(F.lit(0.0))
+    for i, (asset_class, target) in enumerate(targets):
+        held_value = F.col(f"_target_value_{i}")
+        current = F.when(held_value.isNull(), F.lit(0.0)).otherwise(
+            F.try_divide(held_value, F.col("allocated_value")))
         drift = current - F.lit(float(target))
         amount = F.abs(drift) * total
         direction = F.when(drift > 0, F.lit("Trim")).otherwise(F.lit("Add"))
@@ -288,7 +295,7 @@ def _rebalance_rows(targets: tuple[tuple[str, float], ...], threshold: float) ->
                            F.lit(f" in {asset_class} to move toward "),
                            percent_text(F.lit(float(target)), 0), F.lit(" target."))
         rows.append(F.when(current.isNotNull() & (F.abs(drift) >= F.lit(float(threshold))),
-                           F.struct(F.lit(ordinal).alias("ordinal"),
+                           F.struct(F.lit(i + 1).alias("ordinal"),
                                     F.lit(asset_class).alias("asset_class"),
                                     drift.alias("drift"), direction.alias("direction"),
                                     amount.alias("amount"), message.alias("message"))))
@@ -302,7 +309,7 @@ def rebalance_actions(holdings: DataFrame, targets: tuple[tuple[str, float], ...
     The current weight is the allocation weight, 0 when the class is not held;
     a held class with a NULL weight gets no row. ``amount = |drift| × total``.
     """
-    summary = portfolio_summary(class_summary(holdings))
+    summary = portfolio_summary(class_summary(holdings), PortfolioParams(targets=tuple(targets)))
     return (summary.select("portfolio_id", F.inline(_rebalance_rows(tuple(targets), threshold)))
             .select("portfolio_id", "ordinal", "asset_class", "drift", "direction", "amount",
                     "message"))
@@ -327,33 +334,54 @@ def concentration_actions(holdings: DataFrame, max_single: float = MAX_SINGLE_PO
 def action_plan(holdings: DataFrame, params: PortfolioParams = PortfolioParams()) -> DataFrame:
     """Rebalance actions by target order, then concentration actions by rank,
     then the standing notes; ``seq`` numbers them from 1 per portfolio."""
+    return action_plan_rows(portfolio_rows(holdings, params))
+
+
+def _top_array(holdings: DataFrame, k: int) -> DataFrame:
+    """Per portfolio, its top-``k`` positions (rank order) without weights."""
+    valued = _with_value(holdings)
+    order = Window.partitionBy("portfolio_id").orderBy(
+        F.col("value").desc_nulls_last(), F.col("symbol").asc_nulls_last(),
+        F.col("holding_id").asc_nulls_last())
+    ranked = (valued.withColumn("rank", F.row_number().over(order).cast("int"))
+              .where(F.col("rank") <= k))
+    return ranked.groupBy("portfolio_id").agg(F.array_sort(F.collect_list(F.struct(
+        "rank", "symbol", "asset_class", "value"))).alias("_top"))
+
+
+def portfolio_rows(holdings: DataFrame, params: PortfolioParams = PortfolioParams()) -> DataFrame:
+    """``portfolio_summary`` plus, per portfolio, ``top_positions`` (with
+    weights) and ``actions`` (kind and message, in plan order).
+
+    Two scans of the holdings (the class aggregate and the top-k) meet in one
+    join on ``portfolio_id``; the plan is assembled with array functions on
+    the joined row, so no union or window over the plan rows is needed.
+    """
     summary = portfolio_summary(class_summary(holdings, params.expected_returns), params)
-    top = top_positions(holdings, params.k)
-    return _action_plan_rows(summary, top, params)
-
-
-def _action_plan_rows(summary: DataFrame, top: DataFrame, params: PortfolioParams) -> DataFrame:
-    rebalance = summary.select(
-        "portfolio_id",
-        F.inline(F.transform(_rebalance_rows(params.targets, params.threshold),
-                             lambda x: F.struct(F.lit(1).alias("part"), x["ordinal"].alias("pos"),
-                                                F.lit("rebalance").alias("kind"),
-                                                x["message"].alias("message")))))
-    concentration = (top.where(F.col("weight") > F.lit(float(params.max_single)))
-                     .select("portfolio_id", F.lit(2).alias("part"), F.col("rank").alias("pos"),
-                             F.lit("concentration").alias("kind"),
-                             _concentration_message(F.col("symbol"), F.col("weight"),
-                                                    params.max_single).alias("message")))
-    notes = F.array(*[F.struct(F.lit(3).alias("part"), F.lit(i).alias("pos"),
-                               F.lit("note").alias("kind"), F.lit(n).alias("message"))
-                      for i, n in enumerate(params.notes, start=1)])
-    standing = summary.select("portfolio_id", F.inline(notes)) if params.notes else None
-    parts = rebalance.unionByName(concentration)
-    if standing is not None:
-        parts = parts.unionByName(standing)
-    order = Window.partitionBy("portfolio_id").orderBy("part", "pos")
-    return parts.select("portfolio_id", F.row_number().over(order).cast("int").alias("seq"),
-                        "kind", "message")
+    joined = summary.join(_top_array(holdings, params.k), "portfolio_id", "left")
+    top_type = "array<struct<rank:int,symbol:string,asset_class:string,value:double,weight:double>>"
+    top = F.coalesce(F.transform(F.col("_top"), lambda x: F.struct(
+        x["rank"].alias("rank"), x["symbol"].alias("symbol"), x["asset_class"].alias("asset_class"),
+        x["value"].alias("value"),
+        F.try_divide(x["value"], F.col("total_value")).alias("weight"))), F.array().cast(top_type))
+    rebalance = F.transform(_rebalance_rows(params.targets, params.threshold), lambda x: F.struct(
+        F.lit("rebalance").alias("kind"), x["message"].alias("message")))
+    concentration = F.transform(
+        F.filter(F.col("top_positions"), lambda x: x["weight"] > F.lit(float(params.max_single))),
+        lambda x: F.struct(F.lit("concentration").alias("kind"),
+                           _concentration_message(x["symbol"], x["weight"], params.max_single)
+                           .alias("message")))
+    notes = F.array(*[F.struct(F.lit("note").alias("kind"), F.lit(n).alias("message"))
+                      for n in params.notes]).cast("array<struct<kind:string,message:string>>")
+    return (joined.withColumn("top_positions", top).drop("_top")
+            .withColumn("actions", F.concat(rebalance, concentration, notes)))
+
+
+def action_plan_rows(rows: DataFrame) -> DataFrame:
+    """``action_plan`` rows from ``portfolio_rows``."""
+    return (rows.select("portfolio_id", F.posexplode("actions").alias("_pos", "_a"))
+            .select("portfolio_id", (F.col("_pos") + 1).cast("int").alias("seq"),
+                    F.col("_a.kind").alias("kind"), F.col("_a.message").alias("message")))
 
 
 def portfolio_factor_exposure(holdings: DataFrame) -> DataFrame:
@@ -396,34 +424,28 @@ def portfolio_snapshot(holdings: DataFrame, as_of, params: PortfolioParams = Por
     """One nested row per portfolio: total, class weights, top positions,
     concentration index, stress results, projection and action messages.
 
-    Built from one class-level aggregate and one top-k; the arrays hold at most
-    a few entries per portfolio (classes, ``k`` positions, scenarios, months,
-    actions), so nothing unbounded is collected.
+    Built from ``portfolio_rows``; the arrays hold at most a few entries per
+    portfolio (classes, ``k`` positions, scenarios, months, actions), so
+    nothing unbounded is collected.
     """
+    return snapshot_rows(portfolio_rows(holdings, params), as_of, params)
+
+
+def snapshot_rows(rows: DataFrame, as_of, params: PortfolioParams) -> DataFrame:
+    """``portfolio_snapshot`` rows from ``portfolio_rows``."""
     from ballast.functions.columns import as_date
 
-    summary = portfolio_summary(class_summary(holdings, params.expected_returns), params)
-    top = top_positions(holdings, params.k)
-    plan = _action_plan_rows(summary, top, params)
-    top_arr = top.groupBy("portfolio_id").agg(F.array_sort(F.collect_list(F.struct(
-        "rank", "symbol", "asset_class", "value", "weight"))).alias("top_positions"))
-    actions = plan.groupBy("portfolio_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("seq", "message"))),
-                    lambda x: x["message"]).alias("actions"))
-    months = F.sequence(F.lit(1), F.lit(int(params.months))) if params.months >= 1 else F.array().cast("array<int>")
+    months = (F.sequence(F.lit(1), F.lit(int(params.months))) if params.months >= 1
+              else F.array().cast("array<int>"))
     projection = F.transform(months, lambda m: F.struct(
         m.cast("int").alias("month"),
         projected_value(F.col("total_value_or_zero"), F.col("monthly_rate"),
                         F.lit(float(params.contribution)), m.cast("double")).alias("projected_value")))
     weights = F.map_from_entries(F.transform(F.col("classes"), lambda x: F.struct(
         x["asset_class"], F.try_divide(x["value"], F.col("allocated_value")))))
-    base = summary.select(
+    return rows.select(
         "portfolio_id", as_date(as_of).alias("as_of"),
         F.col("total_value_or_zero").alias("total_value"), weights.alias("weights"),
-        "herfindahl_index", _stress_rows(params).alias("stress"), projection.alias("projection"))
-    empty_top = F.array().cast(top_arr.schema["top_positions"].dataType)
-    return (base.join(top_arr, "portfolio_id", "left").join(actions, "portfolio_id", "left")
-            .select("portfolio_id", "as_of", "total_value", "weights",
-                    F.coalesce(F.col("top_positions"), empty_top).alias("top_positions"),
-                    "herfindahl_index", "stress", "projection",
-                    F.coalesce(F.col("actions"), F.array().cast("array<string>")).alias("actions")))
+        "top_positions", "herfindahl_index", _stress_rows(params).alias("stress"),
+        projection.alias("projection"),
+        F.transform("actions", lambda a: a["message"]).alias("actions"))

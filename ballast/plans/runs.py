@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,17 +125,22 @@ def portfolio_review(spark: SparkSession, holdings: DataFrame, as_of, output_dir
                      params: P.PortfolioParams = P.PortfolioParams()) -> DataFrame:
     """Writes the snapshot (partitioned by ``as_of``, replacing only that
     date) and the stress, projection and action tables; returns per portfolio
-    its total, position count, concentration index and number of actions."""
+    its total, position count, concentration index and number of actions.
+
+    The per-portfolio rows are computed once and kept (memory and disk) for
+    the five outputs; a lost block is recomputed from its lineage.
+    """
     day = _day(as_of)
-    snapshot_path = f"{output_dir}/portfolio_snapshot"
-    write_partition(P.portfolio_snapshot(holdings, as_of, params), snapshot_path, "as_of")
     out = partial(run_path, output_dir, "portfolio_review", day)
-    write_table(P.stress_test(holdings, params.scenarios), out("stress_test"))
-    write_table(P.growth_projection(holdings, params.expected_returns, params.contribution,
-                                    params.months), out("growth_projection"))
-    write_table(P.action_plan(holdings, params), out("action_plan"))
-    snap = spark.read.parquet(snapshot_path).where(F.col("as_of") == F.lit(day).cast("date"))
-    positions = holdings.groupBy("portfolio_id").agg(F.count(F.lit(1)).alias("positions"))
-    return (snap.join(positions, "portfolio_id", "inner")
-            .select("portfolio_id", "total_value", "positions", "herfindahl_index",
-                    F.size("actions").cast("long").alias("actions")))
+    rows = P.portfolio_rows(holdings, params).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_partition(P.snapshot_rows(rows, as_of, params), f"{output_dir}/portfolio_snapshot", "as_of")
+        write_table(P.stress_rows(rows, params), out("stress_test"))
+        write_table(P.projection_rows(rows, params.contribution, params.months), out("growth_projection"))
+        write_table(P.action_plan_rows(rows), out("action_plan"))
+        write_table(rows.select("portfolio_id", F.col("total_value_or_zero").alias("total_value"),
+                                F.col("positions").cast("long").alias("positions"), "herfindahl_index",
+                                F.size("actions").cast("long").alias("actions")), out("review"))
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(out("review"))

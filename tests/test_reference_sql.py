@@ -1,55 +1,31 @@
-"""Each published query against its DuckDB statement, on a regular and an odd table set."""
+"""Each published query against its DuckDB statement, on a regular and an odd table set.
+
+Every job function that has a ``<name>.sql`` beside it is compared: same
+columns, same multiset of rows, doubles within a relative 1e-9.
+"""
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
-from ballast.jobs import benchmarks as benchmark_jobs
-from ballast.jobs import portfolio as portfolio_jobs
-from ballast.jobs.common import reference_sql
+from ballast.jobs import benchmarks, monitoring, portfolio, runs
+from ballast.jobs.common import has_reference_sql, reference_sql
 from tests.support import assert_same_rows, duck_rows, warehouse
 
 QUERIES = {
-    "typed_scan_holdings": portfolio_jobs.typed_scan_holdings,
-    "position_weights": portfolio_jobs.position_weights,
-    "asset_allocation": portfolio_jobs.asset_allocation,
-    "top_positions": portfolio_jobs.top_positions,
-    "herfindahl_index": portfolio_jobs.herfindahl_index,
-    "stress_test": portfolio_jobs.stress_test,
-    "growth_projection": portfolio_jobs.growth_projection,
-    "rebalance_actions": portfolio_jobs.rebalance_actions,
-    "concentration_actions": portfolio_jobs.concentration_actions,
-    "action_plan": portfolio_jobs.action_plan,
-    "portfolio_factor_exposure": portfolio_jobs.portfolio_factor_exposure,
-    "goal_contribution": portfolio_jobs.goal_contribution,
-    "typed_scan_benchmark_returns": benchmark_jobs.typed_scan_benchmark_returns,
-    "fx_normalized_returns": benchmark_jobs.fx_normalized_returns,
-    "monthly_returns": benchmark_jobs.monthly_returns,
-    "monthly_drawdown": benchmark_jobs.monthly_drawdown,
-    "drawdown_summary": benchmark_jobs.drawdown_summary,
-    "trailing_returns": benchmark_jobs.trailing_returns,
-    "benchmark_overview": benchmark_jobs.benchmark_overview,
-    "ticker_daily_returns": benchmark_jobs.ticker_daily_returns,
-    "price_vs_sma": benchmark_jobs.price_vs_sma,
-    "latest_constituents": benchmark_jobs.latest_constituents,
-    "latest_fundamentals": benchmark_jobs.latest_fundamentals,
-    "weighted_fundamentals": benchmark_jobs.weighted_fundamentals,
-    "attribution_fact": benchmark_jobs.attribution_fact,
-    "top_constituents": benchmark_jobs.top_constituents,
-    "sector_country_exposure": benchmark_jobs.sector_country_exposure,
-    "weight_drift": benchmark_jobs.weight_drift,
-    "valuation_trend": benchmark_jobs.valuation_trend,
-    "return_attribution_sector": benchmark_jobs.return_attribution_sector,
-    "return_attribution_country": benchmark_jobs.return_attribution_country,
-    "benchmark_freshness": benchmark_jobs.benchmark_freshness,
-    "data_quality_checks": benchmark_jobs.data_quality_checks,
-    "extreme_returns_detail": benchmark_jobs.extreme_returns_detail,
-    "primary_key_check": benchmark_jobs.primary_key_check,
-    "calendar_gaps": benchmark_jobs.calendar_gaps,
-    "data_health_report": benchmark_jobs.data_health_report,
+    name: fn
+    for module in (benchmarks, monitoring, portfolio, runs)
+    for name, fn in inspect.getmembers(module, inspect.isfunction)
+    if fn.__module__ == module.__name__ and has_reference_sql(name)
 }
 
 
+def test_every_query_with_sql_is_covered():
+    assert len(QUERIES) >= 58
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql(spark, name, folder):
