@@ -12,6 +12,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +38,10 @@ def daily_cross_asset_monitoring(spark: SparkSession, warehouse: str, as_of: str
 
 
 def weekly_factor_review(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    fx_path = table_path(warehouse, "benchmark_returns_fx")
-    returns_fx = typed_scan(spark, "benchmark_returns_fx", warehouse) if os.path.exists(fx_path) else None
+    try:
+        returns_fx = typed_scan(spark, "benchmark_returns_fx", warehouse)
+    except AnalysisException:
+        returns_fx = None
     return plans.weekly_factor_review(
         spark, typed_scan(spark, "daily_returns", warehouse), typed_scan(spark, "universe", warehouse),
         returns_fx, as_of, output_root(spark))
