@@ -102,17 +102,34 @@ def sector_country_exposure(constituents: DataFrame, master: DataFrame) -> DataF
                           "members")
 
 
-def weight_drift(constituents: DataFrame) -> DataFrame:
-    """Per benchmark and ticker: summed weight on the benchmark's newest and
-    previous snapshots (absence and NULL count 0) and their difference."""
+def weight_drift(constituents: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Per benchmark and ticker: summed weight on the benchmark's newest
+    snapshot against a reference weight, and their difference.
+
+    Without ``targets`` the reference is the benchmark's previous snapshot
+    (``previous_date`` is NULL when there is none). ``targets``
+    (``benchmark_id, ticker, weight``) sets explicit reference weights; then
+    ``previous_date`` is NULL. Absence and NULL weights count 0 on either side.
+    """
     dates = (constituents.groupBy("benchmark_id")
              .agg(F.slice(F.sort_array(F.collect_set("as_of_date"), asc=False), 1, 2).alias("_d"))
              .select("benchmark_id", F.col("_d")[0].alias("_now"),
                      F.element_at("_d", 2).alias("_prev")))
+    w = F.coalesce(F.col("weight"), F.lit(0.0))
+    if targets is not None:
+        now = (constituents.join(dates, "benchmark_id", "inner")
+               .where(F.col("as_of_date") == F.col("_now"))
+               .select("benchmark_id", "ticker", "_now", w.alias("_w"), F.lit(0.0).alias("_t")))
+        ref = (targets.join(dates, "benchmark_id", "inner")
+               .select("benchmark_id", "ticker", "_now", F.lit(0.0).alias("_w"), w.alias("_t")))
+        agg = now.unionByName(ref).groupBy("benchmark_id", "ticker", "_now").agg(
+            F.sum("_w").alias("weight_now"), F.sum("_t").alias("weight_prev"))
+        return agg.select("benchmark_id", "ticker", F.col("_now").alias("as_of_date"),
+                          F.lit(None).cast("date").alias("previous_date"), "weight_now", "weight_prev",
+                          (F.col("weight_now") - F.col("weight_prev")).alias("drift"))
     rows = (constituents.join(dates, "benchmark_id", "inner")
             .where((F.col("as_of_date") == F.col("_now"))
                    | (F.col("as_of_date") == F.col("_prev"))))
-    w = F.coalesce(F.col("weight"), F.lit(0.0))
     agg = rows.groupBy("benchmark_id", "ticker", "_now", "_prev").agg(
         F.sum(F.when(F.col("as_of_date") == F.col("_now"), w).otherwise(0.0)).alias("weight_now"),
         F.sum(F.when(F.col("as_of_date") == F.col("_prev"), w).otherwise(0.0)).alias("weight_prev"))

@@ -195,7 +195,7 @@ def _pair_block(lookback: int, diagonal: bool):
 
 
 def pairwise_moments(series: DataFrame, lookback: int, block_size: int = 256,
-                     diagonal: bool = False) -> DataFrame:
+                     diagonal: bool = False, blocks: int | None = None) -> DataFrame:
     """Pair statistics of short aligned series.
 
     ``series`` has ``series`` (id), ``pos`` (0..lookback-1) and ``value``
@@ -204,10 +204,13 @@ def pairwise_moments(series: DataFrame, lookback: int, block_size: int = 256,
     count, the sample covariance and both sample deviations over the shared
     positions (NULL below two shared points; exactly 0 for a constant side).
     Series are hashed into ``ceil(ids / block_size)`` blocks; each block pair
-    is one group, so the work is spread over ``blocks²/2`` tasks.
+    is one group, so the work is spread over ``blocks²/2`` tasks. ``blocks``
+    may be given when the number of ids is known to be small; otherwise the
+    ids are counted first.
     """
-    n_ids = series.select("series").distinct().count()
-    blocks = max(1, int(math.ceil(n_ids / float(block_size))))
+    if blocks is None:
+        n_ids = series.select("series").distinct().count()
+        blocks = max(1, int(math.ceil(n_ids / float(block_size))))
     tagged = series.withColumn("_block", F.pmod(F.xxhash64("series"), F.lit(blocks)).cast("int"))
     partner = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")
     spread = (tagged.select("*", partner)
@@ -218,19 +221,30 @@ def pairwise_moments(series: DataFrame, lookback: int, block_size: int = 256,
 
 
 def return_correlation(daily_returns: DataFrame, as_of, lookback: int = LOOKBACK,
-                       block_size: int = 256) -> DataFrame:
+                       block_size: int = 256, pairs: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of every pair of benchmarks with returns in the
     lookback, over their shared dates; NULL when a side has fewer than 90% of
-    the lookback, fewer than two shared dates, or no variation."""
+    the lookback, fewer than two shared dates, or no variation.
+
+    ``pairs`` (``benchmark_a, benchmark_b`` with ``benchmark_a < benchmark_b``)
+    restricts the work and the output to those pairs.
+    """
     dates = lookback_dates(daily_returns, as_of, lookback)
     s = (benchmark_series(daily_returns.where(F.col("as_of_date") <= as_date(as_of)))
          .where(F.col("ret").isNotNull())
          .join(dates, "as_of_date", "inner")
          .select(F.col("benchmark_id").alias("series"), "pos", F.col("ret").alias("value")))
-    pairs = pairwise_moments(s, lookback, block_size)
+    if pairs is not None:
+        wanted = (pairs.select(F.col("benchmark_a").alias("series"))
+                  .unionByName(pairs.select(F.col("benchmark_b").alias("series"))).distinct())
+        s = s.join(wanted, "series", "left_semi")
+    out = pairwise_moments(s, lookback, block_size)
+    if pairs is not None:
+        out = out.join(pairs.select(F.col("benchmark_a").alias("a"), F.col("benchmark_b").alias("b")),
+                       ["a", "b"], "left_semi")
     need = min_observations(lookback)
     ok = ((F.col("n_a") >= need) & (F.col("n_b") >= need) & (F.col("shared") >= 2)
           & (F.col("sd_a") != 0) & (F.col("sd_b") != 0))
-    return pairs.select(F.col("a").alias("benchmark_a"), F.col("b").alias("benchmark_b"),
-                        F.col("shared").alias("shared_dates"),
-                        F.when(ok, F.col("cov") / (F.col("sd_a") * F.col("sd_b"))).alias("correlation"))
+    return out.select(F.col("a").alias("benchmark_a"), F.col("b").alias("benchmark_b"),
+                      F.col("shared").alias("shared_dates"),
+                      F.when(ok, F.col("cov") / (F.col("sd_a") * F.col("sd_b"))).alias("correlation"))

@@ -49,8 +49,10 @@ def typed_scan(spark: SparkSession, table: str, location: str, fmt: str = "parqu
                options: dict[str, str] | None = None) -> DataFrame:
     """Read ``table`` from ``location`` and enforce its declared schema.
 
-    ``fmt`` is ``parquet`` (default), ``csv`` (with a header row), ``json`` or
-    ``table`` (``location`` is then a database name in the catalog).
+    ``fmt`` is ``parquet`` (default), ``csv`` (with a header row), ``json``,
+    ``table`` (``location`` is then a database name in the catalog), ``jdbc``
+    (``options`` carry ``url`` and credentials; the table name is ``dbtable``)
+    or any other reader format, loaded from ``<location>/<table>.<fmt>``.
     """
     if table not in TABLE_SCHEMAS:
         raise KeyError(f"unknown table {table!r}")
@@ -64,8 +66,10 @@ def typed_scan(spark: SparkSession, table: str, location: str, fmt: str = "parqu
         raw = reader.schema(schema).json(table_path(location, table, fmt))
     elif fmt == "table":
         raw = spark.table(f"{location}.{table}")
+    elif fmt == "jdbc":
+        raw = reader.format("jdbc").option("dbtable", table).load()
     else:
-        raise ValueError(f"unsupported format {fmt!r}")
+        raw = reader.format(fmt).load(table_path(location, table, fmt))
     return enforce_schema(raw, schema, source=table)
 
 

@@ -170,3 +170,20 @@ def test_price_vs_sma_needs_n_rows(spark):
     assert out["price_vs_sma"] == pytest.approx(5.0 / 4.0 - 1)
     short = PF.price_vs_sma(frame(spark, "prices_snapshots", rows), "2026-06-30", n=6).collect()[0]
     assert short["sma"] is None and short["price_vs_sma"] is None
+
+
+def test_weight_drift_against_targets_and_previous_snapshot(spark):
+    cons = constituents(spark, [
+        (D(2026, 1, 1), D(2026, 4, 1), "B1", "AAA", 0.6, "Tech", "US"),
+        (D(2026, 1, 1), D(2026, 4, 1), "B1", "BBB", 0.4, "Tech", "US"),
+        (D(2026, 4, 1), None, "B1", "AAA", 0.7, "Tech", "US"),
+        (D(2026, 4, 1), None, "B1", "CCC", None, "Tech", "US"),
+    ])
+    prev = {r["ticker"]: (r["weight_now"], r["weight_prev"], r["previous_date"])
+            for r in C.weight_drift(cons).collect()}
+    assert prev == {"AAA": (0.7, 0.6, D(2026, 1, 1)), "BBB": (0.0, 0.4, D(2026, 1, 1)),
+                    "CCC": (0.0, 0.0, D(2026, 1, 1))}
+    targets = spark.createDataFrame([("B1", "AAA", 0.5), ("B1", "DDD", 0.5)],
+                                    "benchmark_id string, ticker string, weight double")
+    tgt = {r["ticker"]: r["drift"] for r in C.weight_drift(cons, targets).collect()}
+    assert tgt == pytest.approx({"AAA": 0.2, "CCC": 0.0, "DDD": -0.5})
