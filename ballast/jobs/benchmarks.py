@@ -131,3 +131,11 @@ def data_health_report(spark: SparkSession, warehouse: str, as_of: str = DEFAULT
     return Q.data_health_report(typed_scan(spark, "benchmark_returns", warehouse),
                                 typed_scan(spark, "benchmark_returns_fx", warehouse),
                                 typed_scan(spark, "benchmark_constituents", warehouse), as_of)
+
+
+def constituent_turnover(spark: SparkSession, warehouse: str) -> DataFrame:
+    return C.constituent_turnover(typed_scan(spark, "benchmark_constituents", warehouse))
+
+
+def price_resend_conflicts(spark: SparkSession, warehouse: str) -> DataFrame:
+    return Q.price_resend_conflicts(typed_scan(spark, "prices_snapshots", warehouse))

@@ -66,3 +66,7 @@ def portfolio_factor_exposure(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def goal_contribution(spark: SparkSession, warehouse: str) -> DataFrame:
     return P.goal_contribution(_holdings(spark, warehouse), goal=100000.0, months=120)
+
+
+def duplicate_portfolio_imports(spark: SparkSession, warehouse: str) -> DataFrame:
+    return P.duplicate_portfolio_imports(_holdings(spark, warehouse))

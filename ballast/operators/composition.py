@@ -138,6 +138,42 @@ def weight_drift(constituents: DataFrame, targets: DataFrame | None = None) -> D
                       (F.col("weight_now") - F.col("weight_prev")).alias("drift"))
 
 
+def constituent_turnover(constituents: DataFrame) -> DataFrame:
+    """Per benchmark and snapshot with a previous one: members now, tickers
+    added and removed, and one-way turnover ``½ Σ |w_now − w_prev|`` over the
+    union of both snapshots' tickers (weights summed per ticker, NULL as 0).
+
+    Snapshot dates per benchmark are few (one per rebalance), so the window
+    that pairs each date with the previous one is small; the member rows meet
+    their two snapshots through equi-joins on ``(benchmark_id, date)``.
+    """
+    w = constituents.groupBy("benchmark_id", "as_of_date", "ticker").agg(
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("_w"))
+    dates = (constituents.select("benchmark_id", "as_of_date").distinct()
+             .withColumn("_prev", F.lag("as_of_date").over(
+                 Window.partitionBy("benchmark_id").orderBy("as_of_date")))
+             .where(F.col("_prev").isNotNull()))
+    now = (w.join(dates, ["benchmark_id", "as_of_date"], "inner")
+           .select("benchmark_id", "as_of_date", "_prev", "ticker", F.col("_w").alias("_now_w"),
+                   F.lit(0.0).alias("_prev_w"), F.lit(1).alias("_in_now"), F.lit(0).alias("_in_prev")))
+    before = (w.join(dates.select("benchmark_id", F.col("as_of_date").alias("_next"),
+                                  F.col("_prev").alias("as_of_date")), ["benchmark_id", "as_of_date"], "inner")
+              .select("benchmark_id", F.col("_next").alias("as_of_date"),
+                      F.col("as_of_date").alias("_prev"), "ticker", F.lit(0.0).alias("_now_w"),
+                      F.col("_w").alias("_prev_w"), F.lit(0).alias("_in_now"), F.lit(1).alias("_in_prev")))
+    per_ticker = (now.unionByName(before)
+                  .groupBy("benchmark_id", "as_of_date", "_prev", "ticker")
+                  .agg(F.sum("_now_w").alias("_now_w"), F.sum("_prev_w").alias("_prev_w"),
+                       F.max("_in_now").alias("_in_now"), F.max("_in_prev").alias("_in_prev")))
+    return (per_ticker.groupBy("benchmark_id", "as_of_date", "_prev").agg(
+        F.sum("_in_now").cast("long").alias("members"),
+        F.count(F.when((F.col("_in_now") == 1) & (F.col("_in_prev") == 0), 1)).alias("added"),
+        F.count(F.when((F.col("_in_now") == 0) & (F.col("_in_prev") == 1), 1)).alias("removed"),
+        (F.sum(F.abs(F.col("_now_w") - F.col("_prev_w"))) * 0.5).alias("turnover"))
+        .select("benchmark_id", "as_of_date", F.col("_prev").alias("previous_date"), "members",
+                "added", "removed", "turnover"))
+
+
 def fundamentals_intervals(fundamentals: DataFrame) -> DataFrame:
     """One preferred row per ticker and period, valid from its period end until
     the ticker's next period end (open for the last)."""

@@ -102,6 +102,21 @@ def position_weights(holdings: DataFrame) -> DataFrame:
                     F.try_divide(F.col("value"), F.col("total_value")).alias("weight")))
 
 
+def duplicate_portfolio_imports(holdings: DataFrame) -> DataFrame:
+    """Portfolios holding a ``holding_id`` on more than one row: row and
+    distinct-lot counts, the repeated rows, and whether every lot came exactly
+    twice (the whole export imported twice). Both aggregations combine
+    map-side, so a very large portfolio is never gathered as rows."""
+    lots = holdings.groupBy("portfolio_id", "holding_id").agg(F.count(F.lit(1)).alias("_copies"))
+    per = lots.groupBy("portfolio_id").agg(
+        F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_holdings"),
+        F.min("_copies").alias("_lo"), F.max("_copies").alias("_hi"))
+    return (per.where(F.col("rows") > F.col("distinct_holdings"))
+            .select("portfolio_id", "rows", "distinct_holdings",
+                    (F.col("rows") - F.col("distinct_holdings")).alias("repeated_rows"),
+                    ((F.col("_lo") == 2) & (F.col("_hi") == 2)).alias("imported_twice")))
+
+
 def class_summary(holdings: DataFrame, expected_returns: dict[str, float] | None = None) -> DataFrame:
     """Per ``(portfolio_id, asset_class)``: the sums every portfolio figure needs.
 

@@ -107,3 +107,18 @@ def data_health_report(returns: DataFrame, returns_fx: DataFrame, constituents:
             .select("benchmark_id", "latest_date", "rows_loaded",
                     F.datediff(as_date(as_of), F.col("latest_date")).cast("int").alias("lag_days"),
                     "extreme_returns", "missing_weights"))
+
+
+def price_resend_conflicts(prices: DataFrame) -> DataFrame:
+    """Price keys ``(ticker, trade_date)`` sent more than once whose closes
+    disagree (different values, or a value and a NULL), with the batch the
+    clean price series keeps (the greatest ``vendor_batch_id``)."""
+    c = F.col("close_price")
+    agg = prices.groupBy("ticker", "trade_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("vendor_batch_id").alias("batches"),
+        F.count(c).alias("_valued"), F.min(c).alias("min_close"), F.max(c).alias("max_close"),
+        F.max("vendor_batch_id").alias("kept_batch"))
+    conflict = (F.col("rows") > 1) & ((F.col("min_close") < F.col("max_close"))
+                                      | ((F.col("_valued") > 0) & (F.col("_valued") < F.col("rows"))))
+    return agg.where(conflict).select("ticker", "trade_date", "rows", "batches", "min_close",
+                                      "max_close", "kept_batch")
