@@ -51,7 +51,7 @@ def daily_cross_asset_monitoring(spark: SparkSession, daily_returns: DataFrame,
     write_table(R.cross_asset_heatmap(daily_returns, universe, as_of), out("cross_asset_heatmap"))
     write_table(R.risk_factors_summary(daily_returns, universe, as_of), out("risk_factors_summary"))
     feeds = FD.feed_payloads(coverage, MO.universe_returns(daily_returns, universe, as_of),
-                             tuple(f for f in FD.FEEDS if f[0] == "daily"))
+                             FD.FEEDS, cadence="daily")
     write_feeds(feeds, out("feeds"))
     return coverage.withColumn("alert", F.col("coverage") < F.lit(float(threshold)))
 
@@ -67,7 +67,7 @@ def weekly_factor_review(spark: SparkSession, daily_returns: DataFrame, universe
     if returns_fx is not None:
         write_table(PF.drawdown_summary(returns_fx), out("drawdown_summary"))
     feeds = FD.feed_payloads(coverage, MO.universe_returns(daily_returns, universe, as_of),
-                             tuple(f for f in FD.FEEDS if f[0] == "weekly"))
+                             FD.FEEDS, cadence="weekly")
     write_table(feeds, out("feed_rows"))
     written = spark.read.parquet(out("feed_rows"))
     write_feeds(written, out("feeds"))
@@ -82,7 +82,7 @@ def monthly_saa_review(spark: SparkSession, daily_returns: DataFrame, universe:
     coverage = _coverage(spark, daily_returns, universe, as_of, out("coverage"))
     write_table(M.saa_tilts(daily_returns, universe, as_of), out("saa_tilts"))
     feeds = FD.feed_payloads(coverage, MO.universe_returns(daily_returns, universe, as_of),
-                             tuple(f for f in FD.FEEDS if f[0] == "monthly"))
+                             FD.FEEDS, cadence="monthly")
     write_table(feeds, out("feed_rows"))
     written = spark.read.parquet(out("feed_rows"))
     write_feeds(written, out("feeds"))

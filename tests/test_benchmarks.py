@@ -187,3 +187,14 @@ def test_weight_drift_against_targets_and_previous_snapshot(spark):
                                     "benchmark_id string, ticker string, weight double")
     tgt = {r["ticker"]: r["drift"] for r in C.weight_drift(cons, targets).collect()}
     assert tgt == pytest.approx({"AAA": 0.2, "CCC": 0.0, "DDD": -0.5})
+
+
+def test_drawdown_never_positive_on_the_tables(spark):
+    from ballast.sources.typed_scan import typed_scan
+    from tests.support import warehouse
+
+    fx = typed_scan(spark, "benchmark_returns_fx", warehouse("odd"))
+    dd = PF.monthly_drawdown(fx)
+    assert dd.where("drawdown > 0").count() == 0
+    first = dd.groupBy("benchmark_id").agg({"month": "min"}).withColumnRenamed("min(month)", "month")
+    assert dd.join(first, ["benchmark_id", "month"]).where("drawdown <> 0").count() == 0

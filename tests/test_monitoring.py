@@ -184,3 +184,14 @@ def test_feed_envelope(spark):
                                      "risk_aversion": {"base": 3.0, "low": 2.0, "high": 4.0},
                                      "proposed_tilts": []}
     assert json.loads(feeds["drawdown_summary"]["payload"]) == weekly
+
+
+def test_feed_sections_switched_off_and_cadence(spark):
+    r = returns(spark, [(D(2026, 6, 30), "E1", 0.01)])
+    u = universe(spark, [("equity", "E1", "daily", 2)])
+    cov = MO.universe_coverage(r, u, "2026-06-30")
+    out = FD.feed_payloads(cov, MO.universe_returns(r, u, "2026-06-30"), cadence="weekly",
+                           factor_timing=False, saa=False).collect()
+    assert [x["name"] for x in out] == ["factor_timing_grid", "drawdown_summary"]
+    data = json.loads(out[0]["payload"])["data"]
+    assert data["factor_timing"] == {} and data["saa"] == {}
