@@ -8,7 +8,7 @@ from pathlib import Path
 DEFAULT_AS_OF = "2026-06-30"
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The DuckDB statement of what query ``name`` returns, kept beside its job.
 
     Each statement reads the warehouse tables as views of the same names and
@@ -17,5 +17,5 @@ def reference_sql(name: str) -> str:
     return (Path(__file__).with_name(f"{name}.sql")).read_text()
 
 
-def has_reference_sql(name: str) -> bool:
+def has_duckdb_statement(name: str) -> bool:
     return Path(__file__).with_name(f"{name}.sql").exists()

@@ -1,5 +1,5 @@
 """Published portfolio queries: read ``holdings`` from a warehouse folder and
-run the portfolio analytics with the reference parameters."""
+run the portfolio analytics with the standard parameters."""
 
 from __future__ import annotations
 

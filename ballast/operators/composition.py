@@ -104,11 +104,11 @@ def sector_country_exposure(constituents: DataFrame, master: DataFrame) -> DataF
 
 def weight_drift(constituents: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """Per benchmark and ticker: summed weight on the benchmark's newest
-    snapshot against a reference weight, and their difference.
+    snapshot against a comparison weight, and their difference.
 
-    Without ``targets`` the reference is the benchmark's previous snapshot
+    Without ``targets`` the comparison is the benchmark's previous snapshot
     (``previous_date`` is NULL when there is none). ``targets``
-    (``benchmark_id, ticker, weight``) sets explicit reference weights; then
+    (``benchmark_id, ticker, weight``) sets explicit comparison weights; then
     ``previous_date`` is NULL. Absence and NULL weights count 0 on either side.
     """
     dates = (constituents.groupBy("benchmark_id")

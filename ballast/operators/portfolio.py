@@ -36,11 +36,11 @@ class Scenario:
     default: float = 0.0
 
 
-# The reference portfolio parameters: stress scenarios (shocks for equities,
+# The standard portfolio parameters of the app: stress scenarios (shocks for equities,
 # bonds, real_assets, cash), policy targets, annual expected returns, the
 # rebalance threshold, the single-position limit, the monthly contribution and
 # the two standing notes of the action plan.
-REFERENCE_SCENARIOS = (
+STANDARD_SCENARIOS = (
     Scenario("equity_shock", "Equities down 15%, bonds up 2%, gold up 5%",
              {"equities": -0.15, "bonds": 0.02, "real_assets": 0.05, "cash": 0.0}),
     Scenario("rate_spike", "Rates +150 bps, bonds fall, equities wobble",
@@ -48,12 +48,12 @@ REFERENCE_SCENARIOS = (
     Scenario("inflation_surprise", "Inflation surprise boosts commodities and hurts bonds",
              {"equities": -0.04, "bonds": -0.06, "real_assets": 0.08, "cash": 0.0}),
 )
-REFERENCE_TARGETS = (("equities", 0.65), ("bonds", 0.25), ("real_assets", 0.05), ("cash", 0.05))
-REFERENCE_EXPECTED_RETURNS = {"equities": 0.06, "bonds": 0.025, "real_assets": 0.03, "cash": 0.015}
+STANDARD_TARGETS = (("equities", 0.65), ("bonds", 0.25), ("real_assets", 0.05), ("cash", 0.05))
+STANDARD_EXPECTED_RETURNS = {"equities": 0.06, "bonds": 0.025, "real_assets": 0.03, "cash": 0.015}
 REBALANCE_THRESHOLD = 0.02
 MAX_SINGLE_POSITION = 0.25
 MONTHLY_CONTRIBUTION = 750.0
-REFERENCE_NOTES = (
+STANDARD_NOTES = (
     "Prioritize tax-advantaged accounts for bond exposure.",
     "Favor low-cost ETFs unless single-name conviction is high.",
 )
@@ -62,15 +62,15 @@ REFERENCE_NOTES = (
 @dataclass(frozen=True)
 class PortfolioParams:
     """Everything the portfolio run needs besides the holdings."""
-    scenarios: tuple[Scenario, ...] = REFERENCE_SCENARIOS
-    targets: tuple[tuple[str, float], ...] = REFERENCE_TARGETS
-    expected_returns: dict[str, float] = field(default_factory=lambda: dict(REFERENCE_EXPECTED_RETURNS))
+    scenarios: tuple[Scenario, ...] = STANDARD_SCENARIOS
+    targets: tuple[tuple[str, float], ...] = STANDARD_TARGETS
+    expected_returns: dict[str, float] = field(default_factory=lambda: dict(STANDARD_EXPECTED_RETURNS))
     threshold: float = REBALANCE_THRESHOLD
     max_single: float = MAX_SINGLE_POSITION
     contribution: float = MONTHLY_CONTRIBUTION
     months: int = 12
     k: int = 5
-    notes: tuple[str, ...] = REFERENCE_NOTES
+    notes: tuple[str, ...] = STANDARD_NOTES
 
 
 def _class_lookup(mapping: dict[str, float], default: float = 0.0, col: str = "asset_class") -> Column:
@@ -124,7 +124,7 @@ def class_summary(holdings: DataFrame, expected_returns: dict[str, float] | None
     """
     valued = _with_value(holdings)
     v = F.col("value")
-    rate = _class_lookup(expected_returns if expected_returns is not None else REFERENCE_EXPECTED_RETURNS)
+    rate = _class_lookup(expected_returns if expected_returns is not None else STANDARD_EXPECTED_RETURNS)
     beta_ok = v.isNotNull() & F.col("beta").isNotNull()
     dur_ok = v.isNotNull() & F.col("duration").isNotNull()
     return valued.groupBy("portfolio_id", "asset_class").agg(
@@ -241,10 +241,10 @@ def _stress_rows(params: PortfolioParams) -> Column:
     return F.array(*rows)
 
 
-def stress_test(holdings: DataFrame, scenarios: tuple[Scenario, ...] = REFERENCE_SCENARIOS) -> DataFrame:
+def stress_test(holdings: DataFrame, scenarios: tuple[Scenario, ...] = STANDARD_SCENARIOS) -> DataFrame:
     """P&L of each portfolio under each scenario: ``Σ value × shock``.
 
-    A class without a shock takes the scenario's default (0 for the reference
+    A class without a shock takes the scenario's default (0 for the standard
     scenarios), NULL classes included. ``pnl_pct`` is 0 when the total is 0.
     """
     params = PortfolioParams(scenarios=tuple(scenarios))
@@ -276,7 +276,7 @@ def growth_projection(holdings: DataFrame, expected_returns: dict[str, float] |
     class), weights fixed; the contribution is added after growth each month.
     """
     params = PortfolioParams(expected_returns=dict(
-        REFERENCE_EXPECTED_RETURNS if expected_returns is None else expected_returns))
+        STANDARD_EXPECTED_RETURNS if expected_returns is None else expected_returns))
     summary = portfolio_summary(class_summary(holdings, params.expected_returns), params)
     return projection_rows(summary, contribution, months)
 
@@ -317,7 +317,7 @@ def _rebalance_rows(targets: tuple[tuple[str, float], ...], threshold: float) ->
     return F.filter(F.array(*rows), lambda x: x.isNotNull())
 
 
-def rebalance_actions(holdings: DataFrame, targets: tuple[tuple[str, float], ...] = REFERENCE_TARGETS,
+def rebalance_actions(holdings: DataFrame, targets: tuple[tuple[str, float], ...] = STANDARD_TARGETS,
                       threshold: float = REBALANCE_THRESHOLD) -> DataFrame:
     """Trim or Add where a target class's weight drifts by at least ``threshold``.
 
@@ -424,7 +424,7 @@ def goal_contribution(holdings: DataFrame, goal: float = 100000.0, months: int =
     ``months``, floored at 0: ``(goal − V₀F)·g / (F − 1)`` with ``F = (1+g)^months``,
     or ``(goal − V₀) / months`` when ``g = 0``."""
     params = PortfolioParams(expected_returns=dict(
-        REFERENCE_EXPECTED_RETURNS if expected_returns is None else expected_returns))
+        STANDARD_EXPECTED_RETURNS if expected_returns is None else expected_returns))
     s = portfolio_summary(class_summary(holdings, params.expected_returns), params)
     g, v0, n = F.col("monthly_rate"), F.col("total_value_or_zero"), F.lit(float(months))
     grown = _growth_factor_minus_one(g, n)

@@ -11,14 +11,14 @@ import inspect
 import pytest
 
 from ballast.jobs import benchmarks, monitoring, portfolio, runs
-from ballast.jobs.common import has_reference_sql, reference_sql
+from ballast.jobs.common import has_duckdb_statement, duckdb_statement
 from tests.support import assert_same_rows, duck_rows, warehouse
 
 QUERIES = {
     name: fn
     for module in (benchmarks, monitoring, portfolio, runs)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
-    if fn.__module__ == module.__name__ and has_reference_sql(name)
+    if fn.__module__ == module.__name__ and has_duckdb_statement(name)
 }
 
 
@@ -28,7 +28,7 @@ def test_every_query_with_sql_is_covered():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_statement(spark, name, folder):
     location = warehouse(folder)
-    expected = duck_rows(reference_sql(name), location)
+    expected = duck_rows(duckdb_statement(name), location)
     assert_same_rows(QUERIES[name](spark, location), expected)

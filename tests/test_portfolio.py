@@ -13,7 +13,7 @@ from ballast.sources.schemas import TABLE_SCHEMAS
 
 SCHEMA = TABLE_SCHEMAS["holdings"]
 
-# The sample portfolio of the reference blueprint (portfolio 1).
+# A five-position sample portfolio whose results are known (portfolio 1).
 SAMPLE = [
     (1, 1, "AAPL", 50.0, 190.0, "equities", "us_mega_cap", 1.1, None),
     (2, 1, "VTI", 40.0, 210.0, "equities", "broad_market", 1.0, None),
