@@ -88,4 +88,4 @@ def saa_tilts(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -
 def dashboard_feed(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     returns, universe = _inputs(spark, warehouse)
     coverage = MO.universe_coverage(returns, universe, as_of)
-    return FD.feed_payloads(coverage, MO.universe_returns(returns, universe, as_of), FD.FEEDS)
+    return FD.dashboard_feed(coverage, MO.universe_returns(returns, universe, as_of), FD.FEEDS)

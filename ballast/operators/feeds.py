@@ -40,7 +40,7 @@ def saa_section() -> Column:
                     F.array().cast("array<string>").alias("proposed_tilts"))
 
 
-def feed_payloads(coverage: DataFrame, returns: DataFrame,
+def dashboard_feed(coverage: DataFrame, returns: DataFrame,
                   feeds: tuple[tuple[str, str, str], ...] = FEEDS, cadence: str | None = None,
                   factor_timing: bool = True, saa: bool = True) -> DataFrame:
     """One row per feed: ``cadence, name, description, payload`` (JSON text).

@@ -50,7 +50,7 @@ def daily_cross_asset_monitoring(spark: SparkSession, daily_returns: DataFrame,
     write_table(MO.coverage_summary(coverage), out("coverage_summary"))
     write_table(R.cross_asset_heatmap(daily_returns, universe, as_of), out("cross_asset_heatmap"))
     write_table(R.risk_factors_summary(daily_returns, universe, as_of), out("risk_factors_summary"))
-    feeds = FD.feed_payloads(coverage, MO.universe_returns(daily_returns, universe, as_of),
+    feeds = FD.dashboard_feed(coverage, MO.universe_returns(daily_returns, universe, as_of),
                              FD.FEEDS, cadence="daily")
     write_feeds(feeds, out("feeds"))
     return coverage.withColumn("alert", F.col("coverage") < F.lit(float(threshold)))
@@ -66,7 +66,7 @@ def weekly_factor_review(spark: SparkSession, daily_returns: DataFrame, universe
     write_table(M.factor_timing_grid(daily_returns, universe, as_of), out("factor_timing_grid"))
     if returns_fx is not None:
         write_table(PF.drawdown_summary(returns_fx), out("drawdown_summary"))
-    feeds = FD.feed_payloads(coverage, MO.universe_returns(daily_returns, universe, as_of),
+    feeds = FD.dashboard_feed(coverage, MO.universe_returns(daily_returns, universe, as_of),
                              FD.FEEDS, cadence="weekly")
     write_table(feeds, out("feed_rows"))
     written = spark.read.parquet(out("feed_rows"))
@@ -81,7 +81,7 @@ def monthly_saa_review(spark: SparkSession, daily_returns: DataFrame, universe:
     out = partial(run_path, output_dir, "monthly_saa_review", day)
     coverage = _coverage(spark, daily_returns, universe, as_of, out("coverage"))
     write_table(M.saa_tilts(daily_returns, universe, as_of), out("saa_tilts"))
-    feeds = FD.feed_payloads(coverage, MO.universe_returns(daily_returns, universe, as_of),
+    feeds = FD.dashboard_feed(coverage, MO.universe_returns(daily_returns, universe, as_of),
                              FD.FEEDS, cadence="monthly")
     write_table(feeds, out("feed_rows"))
     written = spark.read.parquet(out("feed_rows"))
