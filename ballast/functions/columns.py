@@ -36,8 +36,10 @@ def compound_if(cond: Column, col: Column) -> Column:
 
 
 def percent_text(x: Column, decimals: int = 1) -> Column:
-    """``x`` as a percentage: x × 100 rounded half to even, then ``%``."""
-    return F.concat(F.format_number(x * F.lit(100.0), decimals), F.lit("%"))
+    """``x`` as a percentage: x × 100 rounded half to even on its exact binary
+    value, without digit grouping, then ``%`` (``433.86`` gives ``43386.0%``)."""
+    plain = F.regexp_replace(F.format_number(x * F.lit(100.0), decimals), ",", "")
+    return F.concat(plain, F.lit("%"))
 
 
 def amount_text(x: Column) -> Column:

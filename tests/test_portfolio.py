@@ -172,3 +172,15 @@ def test_results_do_not_depend_on_other_portfolios_or_partitioning(spark):
             assert math.isclose(a[k], b[k], rel_tol=1e-12)
         else:
             assert a[k] == b[k] or k in ("weights",)
+
+
+def test_percent_text_has_no_grouping_and_rounds_half_even(spark):
+    from pyspark.sql import functions as F
+
+    from ballast.functions.columns import amount_text, percent_text
+
+    df = spark.createDataFrame([(433.8636088343015,), (0.0625,), (-12.5,), (0.25,)], "x double")
+    got = [r[0] for r in df.select(percent_text(F.col("x"), 1)).collect()]
+    assert got == [f"{x:.1%}" for x in (433.8636088343015, 0.0625, -12.5, 0.25)]
+    amounts = [r[0] for r in df.select(amount_text(F.col("x") * 10000)).collect()]
+    assert amounts == [f"{x * 10000:,.0f}" for x in (433.8636088343015, 0.0625, -12.5, 0.25)]
