@@ -10,8 +10,9 @@ asset_class)`` that Spark combines map-side before the shuffle. A portfolio
 with millions of lots (the omnibus account) therefore never reaches one task
 as raw rows. Weights follow algebraically: with ``T`` the portfolio total,
 ``Σ wᵢ² = Σ vᵢ² / T²`` and ``Σ wᵢ rᵢ = Σ vᵢ rᵢ / T``. Only ``position_weights``
-and ``top_positions`` need row-level output; ``top_positions`` is a rank filter
-that Spark turns into a per-partition top-k before the shuffle.
+and ``top_positions`` need row-level output: ``position_weights`` salts the
+join of very large portfolios with their totals, and ``top_positions`` is a
+rank filter that Spark turns into a per-partition top-k before the shuffle.
 
 Scenario, target and expected-return parameters are small Python structures
 turned into ``CASE`` expressions and literal arrays, so they add no join.
@@ -86,18 +87,36 @@ def _with_value(holdings: DataFrame) -> DataFrame:
     return holdings.withColumn("value", F.col("quantity") * F.col("price"))
 
 
-def position_weights(holdings: DataFrame) -> DataFrame:
+HOT_PORTFOLIO_ROWS = 1_000_000
+HOT_PORTFOLIO_SALTS = 32
+
+
+def position_weights(holdings: DataFrame, hot_rows: int = HOT_PORTFOLIO_ROWS,
+                     salts: int = HOT_PORTFOLIO_SALTS) -> DataFrame:
     """Each holdings row with ``value``, its portfolio's ``total_value`` and ``weight``.
 
     ``total_value`` is NULL when no row of the portfolio has a value; ``weight``
-    is NULL when the value is NULL or the total is NULL or 0. The totals are a
-    map-side combined aggregate joined back on ``portfolio_id``; adaptive skew
-    join splits the partition of a very large portfolio.
+    is NULL when the value is NULL or the total is NULL or 0.
+
+    The totals are a map-side combined aggregate joined back on
+    ``portfolio_id``. A portfolio with more than ``hot_rows`` rows (an omnibus
+    account can hold a third of all lots) would put all its rows into one join
+    task, so its rows are spread over ``salts`` by a hash of ``holding_id`` and
+    its total is replicated once per salt; other portfolios keep salt 0. The
+    hot portfolios are found in the same aggregate and broadcast: there are at
+    most ``rows / hot_rows`` of them.
     """
     valued = _with_value(holdings)
-    totals = valued.groupBy("portfolio_id").agg(F.sum("value").alias("total_value"))
+    totals = valued.groupBy("portfolio_id").agg(F.sum("value").alias("total_value"),
+                                               F.count(F.lit(1)).alias("_rows"))
+    is_hot = F.col("_rows") > F.lit(int(hot_rows))
+    hot = totals.where(is_hot).select("portfolio_id", F.lit(True).alias("_hot"))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("holding_id"), F.lit(int(salts)))).otherwise(0)
+    rows = valued.join(F.broadcast(hot), "portfolio_id", "left").withColumn("_salt", salt.cast("int"))
+    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(int(salts) - 1))).otherwise(F.array(F.lit(0)))
+    keyed_totals = totals.select("portfolio_id", "total_value", F.explode(spread).alias("_salt"))
     cols = holdings.columns
-    return (valued.join(totals, "portfolio_id", "left")
+    return (rows.join(keyed_totals, ["portfolio_id", "_salt"], "left")
             .select(*cols, "value", "total_value",
                     F.try_divide(F.col("value"), F.col("total_value")).alias("weight")))
 
