@@ -29,11 +29,14 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: list[str], poin
 
     A NULL ``end`` is open. ``lower`` and ``upper`` bound the point dates
     (scalar Columns); by default they are the points' own minimum and maximum,
-    computed as scalar subqueries. Columns of both sides are kept; the key
+    computed by one scalar subquery. Columns of both sides are kept; the key
     columns appear once.
     """
-    lo = lower if lower is not None else points.agg(F.min(point_date)).scalar()
-    hi = upper if upper is not None else points.agg(F.max(point_date)).scalar()
+    if lower is None or upper is None:
+        bounds = points.agg(F.struct(F.min(point_date).alias("lo"),
+                                     F.max(point_date).alias("hi"))).scalar()
+    lo = lower if lower is not None else bounds.getField("lo")
+    hi = upper if upper is not None else bounds.getField("hi")
     first = _month(F.greatest(F.col(start), lo))
     last = _month(F.least(F.coalesce(F.col(end), hi), hi))
     buckets = F.when(last >= first, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
