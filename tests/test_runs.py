@@ -158,3 +158,23 @@ def test_latest_load_merge_is_order_and_repeat_independent(spark, tmp_path):
     expected = sorted(map(tuple, PF.latest_loads(fx).collect()))
     assert sorted(map(tuple, t1.read().collect())) == expected
     assert sorted(map(tuple, t2.read().collect())) == expected
+
+
+def test_typed_scan_reads_csv_json_and_catalog_tables(spark, tmp_path):
+    src = typed_scan(spark, "benchmark_master", warehouse("odd"))
+    expected = sorted(map(tuple, src.collect()), key=str)
+    folder = str(tmp_path)
+    src.write.option("header", "true").csv(os.path.join(folder, "benchmark_master.csv"))
+    src.write.json(os.path.join(folder, "benchmark_master.json"))
+    src.createOrReplaceGlobalTempView("benchmark_master")
+    for fmt, location in (("csv", folder), ("json", folder), ("table", "global_temp")):
+        got = typed_scan(spark, "benchmark_master", location, fmt=fmt)
+        assert got.schema == src.schema, fmt
+        rows = sorted(map(tuple, got.collect()), key=str)
+        if fmt == "csv":
+            # CSV cannot tell an empty string from a missing value.
+            rows = [tuple(None if v == "" else v for v in r) for r in rows]
+            expected_csv = [tuple(None if v == "" else v for v in r) for r in expected]
+            assert rows == expected_csv
+        else:
+            assert rows == expected, fmt
