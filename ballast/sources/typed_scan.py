@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ballast.functions.columns import null_if_nan
 from ballast.sources.schemas import TABLE_SCHEMAS
 
 
@@ -25,7 +26,7 @@ class MissingColumnError(ValueError):
 def _typed(col: str, dtype: T.DataType) -> Column:
     value = F.col(col).cast(dtype)
     if isinstance(dtype, T.DoubleType):
-        value = F.when(F.isnan(value), F.lit(None).cast(dtype)).otherwise(value)
+        value = null_if_nan(value)
     elif isinstance(dtype, T.DateType):
         value = F.to_date(F.col(col))
     return value.alias(col)

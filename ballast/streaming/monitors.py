@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ballast.functions.columns import null_if_nan
 from ballast.operators.monitoring import listed_benchmarks
 from ballast.sources.schemas import TABLE_SCHEMAS
 
@@ -29,7 +30,7 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     stream = reader.parquet(path)
     doubles = [f.name for f in TABLE_SCHEMAS[table].fields if f.dataType.typeName() == "double"]
     for c in doubles:
-        stream = stream.withColumn(c, F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(F.col(c)))
+        stream = stream.withColumn(c, null_if_nan(F.col(c)))
     return stream
 
 
