@@ -8,9 +8,7 @@ timestamps are compared as UTC), adaptive execution with skew-join splitting
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,8 +59,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
-
-
-def run_folder(spark: SparkSession, job_name: str) -> str:
-    """A new folder for one run of ``job_name`` under the checkpoint root."""
-    return os.path.join(checkpoint_root(spark), "runs", job_name, uuid.uuid4().hex)

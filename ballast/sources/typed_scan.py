@@ -72,8 +72,3 @@ def typed_scan(spark: SparkSession, table: str, location: str, fmt: str = "parqu
     else:
         raw = reader.format(fmt).load(table_path(location, table, fmt))
     return enforce_schema(raw, schema, source=table)
-
-
-def read_tables(spark: SparkSession, location: str, *tables: str) -> list[DataFrame]:
-    """``typed_scan`` several tables of one warehouse folder."""
-    return [typed_scan(spark, t, location) for t in tables]
