@@ -92,38 +92,57 @@ def _latest_per_listing(daily_returns: DataFrame, universe: DataFrame, as_of):
     return s, latest, listings
 
 
-def _window_stats(s: DataFrame, latest: DataFrame, lo_offset: int, hi_offset: int) -> DataFrame:
-    """Per benchmark: count, mean and deviation of returns on panel indexes in
-    ``[latest_idx + lo_offset, latest_idx + hi_offset]``, one aggregation."""
-    rows = s.join(latest.select("benchmark_id", "latest_idx"), "benchmark_id", "inner").where(
-        (F.col("date_idx") >= F.col("latest_idx") + lo_offset)
-        & (F.col("date_idx") <= F.col("latest_idx") + hi_offset))
-    return rows.groupBy("benchmark_id").agg(
-        F.count("ret").alias("_n"), F.avg("ret").alias("_mean"), F.stddev_samp("ret").alias("_sd"))
+def latest_listing_stats(daily_returns: DataFrame, universe: DataFrame, as_of,
+                         lookback: int = LOOKBACK) -> DataFrame:
+    """Per class and listed benchmark with data up to ``as_of``: latest date
+    and return, and in one aggregation the statistics of the ``lookback``
+    panel dates ending there (``vol_n``, ``vol_sd``) and of the ``lookback``
+    dates before it (``prior_n``, ``prior_mean``, ``prior_sd``).
+
+    Only rows within ``lookback`` dates of each benchmark's latest date are
+    aggregated, so the cost is one pass over a bounded tail per benchmark.
+    """
+    s, latest, listings = _latest_per_listing(daily_returns, universe, as_of)
+    idx, last = F.col("date_idx"), F.col("latest_idx")
+    tail = (s.join(latest.select("benchmark_id", "latest_idx"), "benchmark_id", "inner")
+            .where((idx >= last - lookback) & (idx <= last)))
+    in_vol = F.when(idx >= last - (lookback - 1), F.col("ret"))
+    in_prior = F.when(idx <= last - 1, F.col("ret"))
+    stats = tail.groupBy("benchmark_id").agg(
+        F.count(in_vol).alias("vol_n"), F.stddev_samp(in_vol).alias("vol_sd"),
+        F.count(in_prior).alias("prior_n"), F.avg(in_prior).alias("prior_mean"),
+        F.stddev_samp(in_prior).alias("prior_sd"))
+    return listings.join(stats, "benchmark_id", "left")
+
+
+def heatmap_rows(stats: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """``cross_asset_heatmap`` rows from ``latest_listing_stats``."""
+    vol = F.when(F.col("vol_n") >= min_observations(lookback),
+                 F.col("vol_sd") * F.lit(math.sqrt(ANNUALISATION)))
+    return stats.select("asset_class", "benchmark_id", "latest_date", "latest_return",
+                        vol.alias("volatility"))
+
+
+def risk_summary_rows(stats: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """``risk_factors_summary`` rows from ``latest_listing_stats``."""
+    z = _zscore(F.col("latest_return"), F.col("prior_mean"), F.col("prior_sd"), F.col("prior_n"),
+                lookback)
+    return stats.select("asset_class", "benchmark_id", "latest_date", "latest_return",
+                        z.alias("zscore"))
 
 
 def cross_asset_heatmap(daily_returns: DataFrame, universe: DataFrame, as_of,
                         lookback: int = LOOKBACK) -> DataFrame:
     """Per class and listed benchmark with data up to ``as_of``: latest date,
     latest return and the rolling volatility there."""
-    s, latest, listings = _latest_per_listing(daily_returns, universe, as_of)
-    stats = _window_stats(s, latest, -(lookback - 1), 0)
-    vol = F.when(F.col("_n") >= min_observations(lookback),
-                 F.col("_sd") * F.lit(math.sqrt(ANNUALISATION)))
-    return (listings.join(stats, "benchmark_id", "left")
-            .select("asset_class", "benchmark_id", "latest_date", "latest_return",
-                    vol.alias("volatility")))
+    return heatmap_rows(latest_listing_stats(daily_returns, universe, as_of, lookback), lookback)
 
 
 def risk_factors_summary(daily_returns: DataFrame, universe: DataFrame, as_of,
                          lookback: int = LOOKBACK) -> DataFrame:
     """Per class and listed benchmark: the latest move and its z-score against
     the ``lookback`` panel dates before it."""
-    s, latest, listings = _latest_per_listing(daily_returns, universe, as_of)
-    stats = _window_stats(s, latest, -lookback, -1)
-    z = _zscore(F.col("latest_return"), F.col("_mean"), F.col("_sd"), F.col("_n"), lookback)
-    return (listings.join(stats, "benchmark_id", "left")
-            .select("asset_class", "benchmark_id", "latest_date", "latest_return", z.alias("zscore")))
+    return risk_summary_rows(latest_listing_stats(daily_returns, universe, as_of, lookback), lookback)
 
 
 def lookback_dates(daily_returns: DataFrame, as_of, lookback: int = LOOKBACK) -> DataFrame:

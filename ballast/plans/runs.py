@@ -48,8 +48,12 @@ def daily_cross_asset_monitoring(spark: SparkSession, daily_returns: DataFrame,
     coverage = _coverage(spark, daily_returns, universe, as_of, out("coverage"))
     write_table(MO.coverage_alerts(coverage, as_of, threshold), out("coverage_alerts"))
     write_table(MO.coverage_summary(coverage), out("coverage_summary"))
-    write_table(R.cross_asset_heatmap(daily_returns, universe, as_of), out("cross_asset_heatmap"))
-    write_table(R.risk_factors_summary(daily_returns, universe, as_of), out("risk_factors_summary"))
+    stats = R.latest_listing_stats(daily_returns, universe, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(R.heatmap_rows(stats), out("cross_asset_heatmap"))
+        write_table(R.risk_summary_rows(stats), out("risk_factors_summary"))
+    finally:
+        stats.unpersist()
     feeds = FD.dashboard_feed(coverage, MO.universe_returns(daily_returns, universe, as_of),
                              FD.FEEDS, cadence="daily")
     write_feeds(feeds, out("feeds"))
