@@ -195,3 +195,34 @@ def test_feed_sections_switched_off_and_cadence(spark):
     assert [x["name"] for x in out] == ["factor_timing_grid", "drawdown_summary"]
     data = json.loads(out[0]["payload"])["data"]
     assert data["factor_timing"] == {} and data["saa"] == {}
+
+
+def test_forecast_beats_the_mean_on_held_out_returns(spark):
+    # Made-up return series: each benchmark drifts up or down in regimes of 126
+    # days, so trailing returns carry information about forward returns.
+    rnd = random.Random(21)
+    days = business_days(D(2021, 1, 4), 760)
+    rows = []
+    for b in range(24):
+        offset = rnd.randrange(126)
+        for i, d in enumerate(days):
+            drift = 0.003 if ((i + offset) // 126) % 2 == 0 else -0.003
+            rows.append((d, f"R{b:02d}", drift + rnd.gauss(0, 0.004)))
+    r = returns(spark, rows)
+    cut = 700
+    as_of = days[cut]
+    forecast = {x["benchmark_id"]: x["forecast"]
+                for x in M.factor_timing_forecast(r, as_of, (21,), min_obs=500, max_iter=10).collect()}
+    assert len(forecast) == 24
+    realised = {}
+    for b in forecast:
+        series = [v for d, bb, v in rows if bb == b]
+        prod = 1.0
+        for v in series[cut + 1:cut + 22]:
+            prod *= 1 + v
+        realised[b] = prod - 1
+    labels = M.forecast_features(r, as_of, (21,), 500).where("y_21 IS NOT NULL").select("y_21").collect()
+    mean_label = sum(x[0] for x in labels) / len(labels)
+    model_err = sum((forecast[b] - realised[b]) ** 2 for b in forecast)
+    mean_err = sum((mean_label - realised[b]) ** 2 for b in forecast)
+    assert model_err < 0.5 * mean_err
