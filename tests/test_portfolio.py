@@ -195,3 +195,41 @@ def test_hot_portfolio_salting_gives_the_same_weights(spark):
     assert sorted(map(tuple, salted.collect())) == plain
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "_salt" in plan
+
+
+def test_snapshot_equals_named_queries_on_the_odd_tables(spark):
+    from ballast.sources.typed_scan import typed_scan
+    from tests.support import _close, _norm, warehouse
+
+    h = typed_scan(spark, "holdings", warehouse("odd"))
+    snap = {r["portfolio_id"]: r for r in P.portfolio_snapshot(h, "2026-06-30").collect()}
+
+    def grouped(df, key, order, cols):
+        out = {}
+        for r in sorted(df.collect(), key=lambda r: (r[key], r[order])):
+            out.setdefault(r[key], []).append(tuple(r[c] for c in cols))
+        return out
+
+    plan = grouped(P.action_plan(h), "portfolio_id", "seq", ["message"])
+    top = grouped(P.top_positions(h), "portfolio_id", "rank", ["rank", "symbol", "asset_class", "value", "weight"])
+    proj = grouped(P.growth_projection(h), "portfolio_id", "month", ["month", "projected_value"])
+    order = {s.name: i for i, s in enumerate(P.STANDARD_SCENARIOS)}
+    stress = {}
+    for r in sorted(P.stress_test(h).collect(), key=lambda r: (r["portfolio_id"], order[r["name"]])):
+        stress.setdefault(r["portfolio_id"], []).append((r["name"], r["pnl"], r["pnl_pct"]))
+    alloc = {}
+    for r in P.asset_allocation(h).collect():
+        alloc.setdefault(r["portfolio_id"], {})[r["asset_class"]] = r["weight"]
+    hhi = {r["portfolio_id"]: r["herfindahl_index"] for r in P.herfindahl_index(h).collect()}
+    assert len(snap) == h.select("portfolio_id").distinct().count()
+
+    def same(a, b):
+        return _close(_norm(a), _norm(b), 1e-12, 1e-12)
+
+    for pid, row in snap.items():
+        assert list(row["actions"]) == [m for (m,) in plan[pid]]
+        assert same([tuple(t) for t in row["top_positions"]], top.get(pid, []))
+        assert same([(p["month"], p["projected_value"]) for p in row["projection"]], proj[pid])
+        assert same([(s["name"], s["pnl"], s["pnl_pct"]) for s in row["stress"]], stress[pid])
+        assert same(sorted(dict(row["weights"]).items()), sorted(alloc.get(pid, {}).items()))
+        assert same(row["herfindahl_index"], hhi[pid])
