@@ -178,3 +178,45 @@ def test_typed_scan_reads_csv_json_and_catalog_tables(spark, tmp_path):
             assert rows == expected_csv
         else:
             assert rows == expected, fmt
+
+
+def test_feed_jobs_and_usd_build_on_the_tables(spark, tmp_path):
+    from ballast.jobs import monitoring as monitoring_jobs
+    from ballast.jobs import runs as run_jobs
+    from ballast.jobs.common import duckdb_statement
+    from tests.support import assert_same_rows, duck_rows
+
+    wh = warehouse("odd")
+    spark.conf.set("ballast.output.dir", str(tmp_path))
+    try:
+        coverage = duck_rows(duckdb_statement("universe_coverage"), wh)
+        expected_diag = {r.asset_class: {"expected": r.expected, "actual": r.actual, "coverage": r.coverage}
+                         for r in coverage.itertuples()}
+        classes = set(duck_rows(duckdb_statement("universe_returns"), wh)["asset_class"])
+        for job, names in ((run_jobs.weekly_factor_review, {"factor_timing_grid", "drawdown_summary"}),
+                           (run_jobs.monthly_saa_review, {"saa_proposals"}),
+                           (monitoring_jobs.dashboard_feed, None)):
+            rows = job(spark, wh).collect()
+            if names is not None:
+                assert {r["name"] for r in rows} == names
+                assert all(r["description"] == "" for r in rows)
+            for r in rows:
+                data = json.loads(r["payload"])["data"]
+                assert data["diagnostics"].keys() == expected_diag.keys()
+                for k, v in expected_diag.items():
+                    got = data["diagnostics"][k]
+                    assert (got["expected"], got["actual"]) == (v["expected"], v["actual"])
+                    assert got["coverage"] == pytest.approx(v["coverage"])
+                assert set(data["factor_timing"]["signals"]) == classes
+        built = run_jobs.returns_fx_build(spark, wh)
+        assert built.select("load_timestamp").distinct().count() == 1
+        usd = duck_rows("""
+            SELECT trade_date, CAST(benchmark_id AS VARCHAR) AS benchmark_id,
+                   CASE WHEN isnan(total_return_local) THEN NULL ELSE total_return_local END
+                     * COALESCE(CASE WHEN isnan(fx_rate_to_usd) THEN NULL ELSE fx_rate_to_usd END, 1e0)
+                     AS total_return_usd,
+                   CASE WHEN isnan(fx_rate_to_usd) THEN NULL ELSE fx_rate_to_usd END AS fx_rate_to_usd
+            FROM benchmark_returns""", wh)
+        assert_same_rows(built.drop("load_timestamp"), usd)
+    finally:
+        spark.conf.unset("ballast.output.dir")
