@@ -198,3 +198,19 @@ def test_drawdown_never_positive_on_the_tables(spark):
     assert dd.where("drawdown > 0").count() == 0
     first = dd.groupBy("benchmark_id").agg({"month": "min"}).withColumnRenamed("min(month)", "month")
     assert dd.join(first, ["benchmark_id", "month"]).where("drawdown <> 0").count() == 0
+
+
+def test_constituent_turnover_counts_adds_removals_and_half_the_weight_change(spark):
+    cons = constituents(spark, [
+        (D(2026, 1, 1), D(2026, 4, 1), "B1", "AAA", 0.5, "Tech", "US"),
+        (D(2026, 1, 1), D(2026, 4, 1), "B1", "BBB", 0.5, "Tech", "US"),
+        (D(2026, 4, 1), None, "B1", "AAA", 0.7, "Tech", "US"),
+        (D(2026, 4, 1), None, "B1", "CCC", 0.3, "Tech", "US"),
+        (D(2026, 4, 1), None, "B1", "DDD", None, "Tech", "US"),
+    ])
+    out = C.constituent_turnover(cons).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["as_of_date"], r["previous_date"], r["members"], r["added"], r["removed"]) == (
+        D(2026, 4, 1), D(2026, 1, 1), 3, 2, 1)
+    assert r["turnover"] == pytest.approx(0.5 * (0.2 + 0.5 + 0.3))

@@ -233,3 +233,13 @@ def test_snapshot_equals_named_queries_on_the_odd_tables(spark):
         assert same([(s["name"], s["pnl"], s["pnl_pct"]) for s in row["stress"]], stress[pid])
         assert same(sorted(dict(row["weights"]).items()), sorted(alloc.get(pid, {}).items()))
         assert same(row["herfindahl_index"], hhi[pid])
+
+
+def test_duplicate_imports_tell_whole_exports_from_single_repeats(spark):
+    rows = [(1, 10, "A", 1.0, 1.0, "cash", None, None, None), (2, 10, "B", 1.0, 1.0, "cash", None, None, None)] * 2
+    rows += [(3, 11, "C", 1.0, 1.0, "cash", None, None, None)] * 2
+    rows += [(4, 11, "D", 1.0, 1.0, "cash", None, None, None), (5, 12, "E", 1.0, 1.0, "cash", None, None, None)]
+    out = {r["portfolio_id"]: r for r in P.duplicate_portfolio_imports(holdings(spark, rows)).collect()}
+    assert set(out) == {10, 11}
+    assert (out[10]["rows"], out[10]["distinct_holdings"], out[10]["repeated_rows"], out[10]["imported_twice"]) == (4, 2, 2, True)
+    assert (out[11]["rows"], out[11]["distinct_holdings"], out[11]["repeated_rows"], out[11]["imported_twice"]) == (3, 2, 1, False)
