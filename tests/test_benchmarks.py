@@ -214,3 +214,18 @@ def test_constituent_turnover_counts_adds_removals_and_half_the_weight_change(sp
     assert (r["as_of_date"], r["previous_date"], r["members"], r["added"], r["removed"]) == (
         D(2026, 4, 1), D(2026, 1, 1), 3, 2, 1)
     assert r["turnover"] == pytest.approx(0.5 * (0.2 + 0.5 + 0.3))
+
+
+def test_price_resend_conflicts(spark):
+    prices = frame(spark, "prices_snapshots", [
+        (D(2026, 6, 1), "AAA", 10.0, 1.0, 10.0, 1.0, "PX20260601"),
+        (D(2026, 6, 1), "AAA", 10.5, 1.0, 10.5, 1.0, "PX20260601-RESEND"),
+        (D(2026, 6, 2), "AAA", 11.0, 1.0, 11.0, 1.0, "PX20260601"),
+        (D(2026, 6, 2), "AAA", 11.0, 1.0, 11.0, 1.0, "PX20260601-RESEND"),
+        (D(2026, 6, 3), "BBB", None, 1.0, 9.0, 1.0, "PX20260601"),
+        (D(2026, 6, 3), "BBB", 9.0, 1.0, 9.0, 1.0, "PX20260601-RESEND"),
+    ])
+    out = {(r["ticker"], r["trade_date"]): r for r in Q.price_resend_conflicts(prices).collect()}
+    assert set(out) == {("AAA", D(2026, 6, 1)), ("BBB", D(2026, 6, 3))}
+    assert out[("AAA", D(2026, 6, 1))]["kept_batch"] == "PX20260601-RESEND"
+    assert (out[("AAA", D(2026, 6, 1))]["min_close"], out[("AAA", D(2026, 6, 1))]["max_close"]) == (10.0, 10.5)
