@@ -25,16 +25,19 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.folder = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+        self.paths: dict[str, str] = {}
+        self.count = 0
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` under ``name`` and return it read back."""
-        path = f"{self.folder}/{name}"
+        self.count += 1
+        path = self.paths[name] = f"{self.folder}/{self.count}-{name}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
         """Delete a table that this run wrote and no longer needs."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 

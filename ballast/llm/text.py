@@ -20,8 +20,10 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+NEW_LINE = np.zeros(256, bool)
+NEW_LINE[0x0A] = True
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = _SAME.copy()
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -48,6 +50,14 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return made["up"][:n], made["down"][:n]
 
 
+def prefix_sums(body: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Sums S and factors F such that (S[j] - S[i]) * F[i] depends on the bytes from i to j only."""
+    up, down = _powers_to(len(body))
+    sums = np.zeros(len(body) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[(_LOWER if lower else _SAME)][body] * up, out=sums[1:])
+    return sums, down
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -82,10 +92,11 @@ class Words:
     ``starts`` and ``ends``: byte positions; ``first``: index of each text's
     first word, with the total at the end; ``row``: text of each word;
     ``hashes``: one 64-bit hash per word. ``lower`` folds A-Z before hashing.
+    With ``NEW_LINE`` as separators, the "words" are the lines that aren't empty.
     """
 
-    def __init__(self, body: np.ndarray, offsets: np.ndarray, lower: bool = False):
-        space = _SPACE[body]
+    def __init__(self, body: np.ndarray, offsets: np.ndarray, lower: bool = False, separators: np.ndarray = SPACE):
+        space = separators[body]
         n = len(body)
         before, after = np.ones(n, bool), np.ones(n, bool)
         before[1:] = space[:-1]
@@ -98,10 +109,7 @@ class Words:
         self.first = np.searchsorted(self.starts, offsets)
         self.counts = np.diff(self.first)
         self.row = np.repeat(np.arange(len(offsets) - 1), self.counts)
-        up, down = _powers_to(n)
-        codes = _BYTE_CODES[(_LOWER if lower else _SAME)]
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(codes[body] * up, out=sums[1:])
+        sums, down = prefix_sums(body, lower)
         size = (self.ends - self.starts).astype(np.uint64)
         self.hashes = mix((sums[self.ends] - sums[self.starts]) * down[self.starts] + size)
 
