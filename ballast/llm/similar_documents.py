@@ -6,16 +6,16 @@ The search is exact:
 
 1. Two similar sets share one of their few rarest shingles (the prefix of
    length n - ceil(0.8 n) + 1 in any common order). A sketch of fixed size
-   counts all shingles first, so that the order starts with rare ones and
-   passages that many documents share don't bring unrelated documents together.
-   Equal sets count as one throughout.
-2. Candidates that share such shingles directly or through others form a
-   block. A block's sets are points in a count-vector R-tree: shingles are
-   hashed into ``GROUPS`` groups, and the coordinates are the number in each.
-   The sum of the smaller coordinates bounds the overlap of two sets, or of a set
-   and a whole node, from above. Only pairs that pass are compared, and none
-   that are connected already. Large blocks are cut, and each pair of cuts is
-   joined by a task of its own.
+   counts all shingles first, so that the order starts with rare ones. Equal
+   sets count as one throughout.
+2. Every set is a point: its shingles are hashed into groups, and the
+   coordinates are the number in each. The sum of the smaller coordinates bounds
+   the overlap of two sets from above. Sets that share a rare shingle are
+   candidates only if this bound allows them to be similar.
+3. Candidates that are connected form a block, whose points are packed into an
+   R-tree. The same bound holds for a set and a whole node of the tree. Only
+   pairs that pass are compared, and none that are connected already. Large
+   blocks are cut, and each pair of cuts is joined by a task of its own.
 
 A text with fewer than five words has its whole sequence as its one shingle.
 Null and empty texts have none and stay alone. A-Z and a-z count as equal.
@@ -40,6 +40,8 @@ SIMILAR = 80
 GROUPS = 32
 BLOCK_SETS = 2048
 FANOUT = 32
+#: Sets that share a rare shingle are tested against each other up to this number; more of them are candidates untested.
+TESTED_SETS = 64
 
 SKETCH_BITS = 20
 SKETCH_PART = 1 << 16
@@ -99,14 +101,15 @@ def shingle_frequencies(documents: DataFrame) -> np.ndarray:
 
 
 def shingle_sets(documents: DataFrame, classes: np.ndarray) -> DataFrame:
-    """Per document: doc_id, n_shingles, ``shingles`` (a hash of its set, null if empty) and the set's rare ``keys``."""
+    """Per document: doc_id, n_shingles, ``shingles`` (a hash of its set, null if empty), and the set's rare ``keys``
+    and group ``counts``."""
     shared = documents.sparkSession.sparkContext.broadcast(classes)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = shared.value
         for batch in batches:
             for row, body, offsets in text_slices(batch.column("text")):
-                sizes, names, keys = [], [], []
+                sizes, names, keys, counts = [], [], [], []
                 for own in _shingles(body, offsets):
                     n = len(own)
                     prefix = n - (SIMILAR * n + 99) // 100 + 1
@@ -114,14 +117,49 @@ def shingle_sets(documents: DataFrame, classes: np.ndarray) -> DataFrame:
                     keys.append((np.partition(ranks, prefix - 1)[:prefix] if prefix < n else ranks).view(np.int64))
                     names.append(set_name(own) if n else None)
                     sizes.append(n)
+                    counts.append(group_counts(own))
                 lengths = np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate(keys)))],
-                    ["doc_id", "n_shingles", "shingles", "keys"])
+                     pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate(keys))), pa.array(counts, pa.binary())],
+                    ["doc_id", "n_shingles", "shingles", "keys", "counts"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, shingles long, keys array<long>")
+        run, "doc_id long, n_shingles long, shingles long, keys array<long>, counts binary")
+
+
+def group_counts(own: np.ndarray) -> bytes | None:
+    """Number of shingles in each hash group, as bytes; null if one doesn't fit.
+
+    Larger sets need more groups for the bound to tell them apart: a power of two, with 8 to 16 shingles in each.
+    """
+    groups = max(GROUPS, 1 << max((len(own) - 1).bit_length() - 4, 0))
+    found = np.bincount((own % np.uint64(groups)).astype(np.int64), minlength=groups)
+    return found.astype(np.uint8).tobytes() if found.max() < 256 else None
+
+
+def _may_be_similar(a: dict, b: dict) -> bool:
+    if a["counts"] is None or b["counts"] is None:
+        return True
+    x, y = sorted((np.frombuffer(v["counts"], np.uint8) for v in (a, b)), key=len)
+    if len(x) < len(y):
+        y = y.reshape(-1, len(x)).sum(0)
+    return (100 + SIMILAR) * int(np.minimum(x, y).sum()) >= SIMILAR * (a["n_shingles"] + b["n_shingles"])
+
+
+def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the sets of each group which may be similar."""
+    for batch in batches:
+        links = set()
+        for group in batch.column("sets"):
+            sets = list({s["shingles"]: s for s in group.as_py()}.values())
+            label = list(range(len(sets)))
+            for i in range(1, len(sets)):
+                for j in range(i):
+                    if label[i] != label[j] and _may_be_similar(sets[i], sets[j]):
+                        links.add((sets[i]["shingles"], sets[j]["shingles"]))
+                        label = [label[j] if x == label[i] else x for x in label]
+        yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], ["a", "b"])
 
 
 def set_name(own: np.ndarray) -> int:
@@ -210,10 +248,13 @@ def similar_groups(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id in its group) of every document."""
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     sets = scratch.write(shingle_sets(documents, shingle_frequencies(documents)), "sets")
-    keys = sets.select("shingles", F.explode("keys").alias("key"))
-    shared = scratch.write(keys.groupBy("key").agg(F.min("shingles").alias("b"), F.max("shingles").alias("last"))
-                           .where("b < last").select("key", "b"), "shared")
-    near = connected_components(keys.join(broadcast_if_small(shared), "key").select(F.col("shingles").alias("a"), "b"),
+    keys = sets.select("shingles", "n_shingles", "counts", F.explode("keys").alias("key"))
+    shared = scratch.write(keys.groupBy("key").agg(F.min("shingles").alias("b"), F.max("shingles").alias("last"), F.count("*").alias("n"))
+                           .where("b < last").select("key", "b", "n"), "shared")
+    rows = keys.join(broadcast_if_small(shared), "key")
+    tested = (rows.where(F.col("n") <= TESTED_SETS).groupBy("key").agg(F.collect_list(F.struct("shingles", "n_shingles", "counts")).alias("sets"))
+              .select("sets").mapInArrow(_candidates, "a long, b long"))
+    near = connected_components(tested.unionByName(rows.where(F.col("n") > TESTED_SETS).select(F.col("shingles").alias("a"), "b")),
                                 scratch, "near")
 
     # blocks of candidates: small ones are packed together, large ones are cut
@@ -237,7 +278,7 @@ def similar_groups(documents: DataFrame, scratch: Scratch) -> DataFrame:
     groups = connected_components(links, scratch, "links")
 
     label = F.coalesce("component", "shingles")
-    labelled = sets.drop("keys").join(broadcast_if_small(groups), sets["shingles"] == groups["node"], "left").select(
+    labelled = sets.drop("keys", "counts").join(broadcast_if_small(groups), sets["shingles"] == groups["node"], "left").select(
         "doc_id", "n_shingles", label.alias("label"))
     first = scratch.write(labelled.where("label is not null").groupBy("label")
                           .agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first")
