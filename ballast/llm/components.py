@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballast.llm.storage import Scratch, broadcast_if_small
+from ballast.llm.storage import Scratch
 
 
 def _distinct_links(df: DataFrame) -> DataFrame:
@@ -32,9 +32,9 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataF
         least = scratch.write(both.groupBy("node").agg(F.least("node", F.min("other")).alias("least")),
                               f"{name}-{step}-around")
         larger = scratch.write(_distinct_links(
-            both.join(broadcast_if_small(least), "node").where("other > node")
+            both.join(least, "node").where("other > node")
             .select(F.col("other").alias("a"), F.col("least").alias("b"))), f"{name}-{step}-larger")
         least = scratch.write(larger.groupBy("node").agg(F.min("other").alias("least")), f"{name}-{step}-below")
-        smaller = larger.join(broadcast_if_small(least), "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
+        smaller = larger.join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
         stars = least.select(F.col("node").alias("a"), F.col("least").alias("b"))
         current = scratch.write(_distinct_links(smaller.unionByName(stars)), f"{name}-{step}")

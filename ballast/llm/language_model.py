@@ -37,7 +37,9 @@ BUCKETS = 2048
 NEIGHBOURS = 64
 FEATURES = 1 << 13
 ROUNDS = 2
-BATCH_TOKENS = 1 << 14
+BATCH_TOKENS = 1 << 12
+#: Updates that a task makes in a round at least; with few texts it goes over them again.
+LEAST_UPDATES = 40
 HEAD_WORDS = 1 << 20
 
 END = np.uint64(0x5851F42D4C957F2D)
@@ -176,13 +178,18 @@ def train_weights(texts: DataFrame, classes: np.ndarray, prior: np.ndarray, roun
 
         def run(batches: Iterable[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
             own = EntropyModel(shared.value.classes, shared.value.prior)
-            own.weights, seen = shared.value.weights.copy(), 0
+            own.weights, seen, held = shared.value.weights.copy(), 0, []
             for batch in batches:
                 for _, body, offsets in text_slices(batch.column("text")):
                     wanted, rows = own.features(Tokens(body, offsets))
                     for i in range(0, len(wanted), BATCH_TOKENS):
-                        own.learn(wanted[i:i + BATCH_TOKENS], rows[:, i:i + BATCH_TOKENS], rate)
+                        part = wanted[i:i + BATCH_TOKENS], rows[:, i:i + BATCH_TOKENS]
+                        own.learn(*part, rate)
+                        if len(held) < LEAST_UPDATES:
+                            held.append(part)
                     seen += len(wanted)
+            for i in range(len(held), LEAST_UPDATES if held else 0):
+                own.learn(*held[i % len(held)], rate)
             if seen:
                 pieces = [w.astype(np.float16).tobytes() for w in np.split(own.weights, parts)]
                 yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(pieces), pa.array([seen] * parts, pa.int64())],

@@ -3,7 +3,7 @@
 Several simple labellers each call a text good or bad, or abstain. None is
 reliable, and they overlap. Expectation-maximisation estimates how often each one says what
 about good and about bad texts, from the votes on all documents: these fall into
-at most 3 ** 7 patterns, so their counts are small however large the corpus is.
+at most 3 ** 11 patterns, so their counts are small however large the corpus is.
 That gives each document a probability of being good.
 
 These probabilities then train a linear scorer over hashed character n-grams
@@ -23,13 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.llm.quality_rules import _CLASS, Rules, _ngrams, _row_sums
-from ballast.llm.text import mix, text_slices
+from ballast.llm.text import SPACE, mix, text_slices
 
-SAMPLE_TEXTS = 4000
+SAMPLE_TEXTS = 2500
 FEATURES = 1 << 16
 #: Weight of the n-gram shares of a text against its rule values.
 NGRAM_SCALE = 20.0
+#: Largest share of good texts that a labeller may call bad. Without this limit, one kind of bad text that only
+#: one labeller sees would pass as good.
+MOST_WRONG = 0.01
 BAD, ABSTAIN, GOOD = 0, 1, 2
+LABELLERS = 11
+POWERS = 3**np.arange(LABELLERS)
 
 
 def _shares(body: np.ndarray, offsets: np.ndarray) -> tuple[Rules, dict[str, np.ndarray]]:
@@ -39,8 +44,12 @@ def _shares(body: np.ndarray, offsets: np.ndarray) -> tuple[Rules, dict[str, np.
     ends = _row_sums((body == ord(".")) | (body == ord("!")) | (body == ord("?")), offsets)
     lines = 1 + _row_sums(body == 0x0A, offsets)
     return rules, {"repeats": rules.n_repeat_words / words, "symbols": rules.n_symbols / chars,
-                   "capitals": _row_sums(kind == 26, offsets) / chars, "copied lines": rules.n_dup_lines / lines,
-                   "word length": rules.word_chars / words, "sentence length": rules.n_words / np.maximum(ends, 1)}
+                   "capitals": _row_sums(kind == 26, offsets) / chars,
+                   "shouting": _row_sums(np.r_[False, (kind[1:] == 26) & (kind[:-1] == 26)][:len(kind)], offsets) / chars,
+                   "copied lines": rules.n_dup_lines / lines,
+                   "stutters": rules.n_stutters / words,
+                   "letters": _row_sums((kind < 27) | (kind > 31), offsets) / np.maximum(_row_sums(~SPACE[body], offsets), 1),
+                   "symbols a word": rules.n_symbols / words, "word length": rules.word_chars / words, "sentence length": rules.n_words / np.maximum(ends, 1)}
 
 
 def votes(rules: Rules, shares: dict[str, np.ndarray]) -> np.ndarray:
@@ -54,24 +63,34 @@ def votes(rules: Rules, shares: dict[str, np.ndarray]) -> np.ndarray:
         vote(shares["repeats"] > 0.2, shares["repeats"] < 0.02),
         vote(shares["symbols"] > 0.05, shares["symbols"] < 0.002),
         vote(shares["capitals"] > 0.3, shares["capitals"] < 0.08),
+        vote(shares["shouting"] > 0.2, shares["shouting"] < 0.02),
         vote(shares["copied lines"] > 0.3, np.zeros(len(length), bool)),
+        vote(shares["stutters"] > 0.1, shares["stutters"] < 0.02),
+        vote(shares["letters"] < 0.8, shares["letters"] > 0.9),
+        vote(shares["symbols a word"] > 0.3, shares["symbols a word"] < 0.02),
         vote((length < 2.5) | (length > 12), (length > 3.5) & (length < 8)),
         vote((sentence > 80) | (sentence < 2), (sentence > 4) & (sentence < 40))], 1)
 
 
 class WeakLabels:
-    """How often each labeller gives each vote to bad and to good texts."""
+    """How often each labeller gives each vote to bad and to good texts.
 
-    def __init__(self, patterns: np.ndarray, counts: np.ndarray, rounds: int = 200):
-        n = patterns.shape[1] if patterns.size else 7
-        self.says = np.tile([[0.5, 0.3, 0.2], [0.1, 0.3, 0.6]], (n, 1, 1))  # labellers start as somewhat better than chance
+    ``most_wrong`` limits the share of good texts that a labeller calls bad.
+    """
+
+    def __init__(self, patterns: np.ndarray, counts: np.ndarray, rounds: int = 200, most_wrong: float = MOST_WRONG):
+        n = patterns.shape[1] if patterns.size else LABELLERS
+        self.says = np.tile([[0.3, 0.3, 0.4], [0.01, 0.3, 0.69]], (n, 1, 1))  # at first, two calls of bad outweigh all others
         self.share = np.array([0.2, 0.8])
         for _ in range(rounds if len(counts) else 0):
             weight = self.chances(patterns) * counts[:, None]
             self.share = (weight.sum(0) + 1) / (weight.sum() + 2)
             for i in range(n):
                 said = np.stack([np.bincount(patterns[:, i], weight[:, k], 3) for k in (0, 1)]) + 0.1
-                self.says[i] = said / said.sum(1, keepdims=True)
+                said /= said.sum(1, keepdims=True)
+                if said[1, BAD] > most_wrong:
+                    said[1] *= np.where(np.arange(3) == BAD, most_wrong / said[1, BAD], (1 - most_wrong) / (1 - said[1, BAD]))
+                self.says[i] = said
 
     def chances(self, patterns: np.ndarray) -> np.ndarray:
         """(pattern, class): probabilities of bad and good."""
@@ -94,7 +113,7 @@ def _ngram_slots(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def _patterns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, body, offsets in text_slices(batch.column("text")):
-            found, counts = np.unique(votes(*_shares(body, offsets)) @ 3**np.arange(7), return_counts=True)
+            found, counts = np.unique(votes(*_shares(body, offsets)) @ POWERS, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["pattern", "n"])
 
 
@@ -109,14 +128,14 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cut = np.searchsorted(own, np.arange(len(offsets))).astype(np.int32)
             rules_cut = (np.arange(len(offsets)) * len(shares)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(votes(rules, shares) @ 3**np.arange(7)), pa.ListArray.from_arrays(pa.array(cut), pa.array(pairs % FEATURES)),
+                [pa.array(votes(rules, shares) @ POWERS), pa.ListArray.from_arrays(pa.array(cut), pa.array(pairs % FEATURES)),
                  pa.ListArray.from_arrays(pa.array(cut), pa.array((NGRAM_SCALE * counts / size[own]).astype(np.float32))),
                  pa.ListArray.from_arrays(pa.array(rules_cut), pa.array(_rule_slots(shares).ravel()))],
                 ["pattern", "slots", "shares", "rules"])
 
 
 def _unpack(patterns: np.ndarray) -> np.ndarray:
-    return patterns[:, None] // 3**np.arange(7) % 3
+    return patterns[:, None] // POWERS % 3
 
 
 def learn_labels(documents: DataFrame) -> WeakLabels:
@@ -144,7 +163,7 @@ def train_scorer(documents: DataFrame, labels: WeakLabels, most: int = SAMPLE_TE
         miss = truth - 1 / (1 + np.exp(-np.bincount(row, weights[slot] * value, len(truth))))
         slope = np.bincount(slot, miss[row] * value, FEATURES) / len(truth) - 1e-5 * weights
         squares += slope**2
-        weights += 0.2 * slope / np.sqrt(squares)
+        weights += 0.3 * slope / np.sqrt(squares)
     return weights
 
 

@@ -10,7 +10,7 @@ def test_estimates_accuracies_of_labellers_from_votes_alone():
     truth, right = rng.random(30_000) < 0.7, np.array([0.95, 0.9, 0.8, 0.7, 0.65])
     votes = np.where(rng.random((len(truth), 5)) < right, truth[:, None], ~truth[:, None]) * 2
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    labels = classifier.WeakLabels(patterns, counts)
+    labels = classifier.WeakLabels(patterns, counts, most_wrong=1)
     assert np.allclose(labels.says[:5, 1, classifier.GOOD], right, atol=0.03)
     assert abs(labels.share[1] - 0.7) < 0.03
 
@@ -25,7 +25,8 @@ def test_separates_noise_from_prose(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r for r in classifier.classify(df, classifier.train_scorer(df, classifier.learn_labels(df))).collect()}
     assert len(got) == len(rows)
-    assert all(got[i].kept for i in range(120)) and not any(got[i].kept for i in got if i >= 200)
+    assert [i for i in range(120) if not got[i].kept] == []
+    assert [(i, got[i].quality) for i in got if i >= 200 and got[i].kept] == []
     assert got[900].quality == got[901].quality == 0
     none = df.where("false")
     assert classifier.classify(none, classifier.train_scorer(none, classifier.learn_labels(none))).count() == 0
