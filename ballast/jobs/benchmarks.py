@@ -23,6 +23,11 @@ def fx_normalized_returns(spark: SparkSession, warehouse: str, as_of: str = DEFA
                                     typed_scan(spark, "benchmark_master", warehouse), as_of, 12)
 
 
+def fx_true_usd_returns(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each benchmark's daily USD return by true currency conversion."""
+    return PF.true_usd_returns(typed_scan(spark, "benchmark_returns", warehouse))
+
+
 def monthly_returns(spark: SparkSession, warehouse: str) -> DataFrame:
     return PF.monthly_returns(typed_scan(spark, "benchmark_returns_fx", warehouse))
 

@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
+from ballast.session import checkpoint_root
+
 # The reporting date the published queries use when no other is given.
 DEFAULT_AS_OF = "2026-06-30"
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write: ``ballast.output.dir`` if set on the session, else ``outputs`` in the shared folder."""
+    root = spark.conf.get("ballast.output.dir", None)
+    return root.rstrip("/") if root else os.path.join(checkpoint_root(spark), "outputs")
+
+
+def warehouse_key(warehouse: str) -> str:
+    """A short name for a warehouse folder, the same in every run, for what a job keeps between runs."""
+    return hashlib.sha256(os.path.normpath(warehouse).encode()).hexdigest()[:16]
+
+
 def duckdb_statement(name: str) -> str:
     """The DuckDB statement of what query ``name`` returns, kept beside its job.
 

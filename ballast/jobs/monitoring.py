@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballast.jobs.common import DEFAULT_AS_OF
+from ballast.jobs.common import DEFAULT_AS_OF, output_root
 from ballast.operators import feeds as FD
 from ballast.operators import models as M
 from ballast.operators import monitoring as MO
 from ballast.operators import risk as R
+from ballast.sources.feeds import run_path, write_feeds, write_table
 from ballast.sources.typed_scan import typed_scan
 
 
@@ -86,6 +87,10 @@ def saa_tilts(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -
 
 
 def dashboard_feed(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write one JSON document per feed, and return their table."""
     returns, universe = _inputs(spark, warehouse)
-    coverage = MO.universe_coverage(returns, universe, as_of)
-    return FD.dashboard_feed(coverage, MO.universe_returns(returns, universe, as_of), FD.FEEDS)
+    path = run_path(output_root(spark), "dashboard_feed", as_of, "documents")
+    write_table(FD.dashboard_feed(MO.universe_coverage(returns, universe, as_of)), f"{path}_table")
+    feeds = spark.read.parquet(f"{path}_table")
+    write_feeds(feeds, path)
+    return feeds

@@ -3,10 +3,14 @@ run the portfolio analytics with the standard parameters."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ballast.jobs.common import DEFAULT_AS_OF
+from ballast.functions.columns import as_date
+from ballast.jobs.common import DEFAULT_AS_OF, output_root
 from ballast.operators import portfolio as P
+from ballast.sources.feeds import write_dated
 from ballast.sources.typed_scan import typed_scan
 
 
@@ -57,7 +61,12 @@ def action_plan(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def portfolio_snapshot(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return P.portfolio_snapshot(_holdings(spark, warehouse), as_of)
+    """Write the snapshot of ``as_of`` to the snapshot table, and return what was written."""
+    path = os.path.join(output_root(spark), "portfolio_snapshot")
+    snapshot = P.portfolio_snapshot(_holdings(spark, warehouse), as_of)
+    write_dated(snapshot, path, as_of)
+    written = spark.read.parquet(os.path.join(path, f"as_of={as_of}"))
+    return written.withColumn("as_of", as_date(as_of)).select(snapshot.columns)
 
 
 def portfolio_factor_exposure(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -10,27 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.jobs.common import DEFAULT_AS_OF
+from ballast.jobs.common import DEFAULT_AS_OF, output_root, warehouse_key
 from ballast.operators.performance import returns_fx_build as build_usd_rows
 from ballast.plans import runs as plans
 from ballast.session import checkpoint_root
 from ballast.sources.feeds import write_table
 from ballast.sources.latest_table import LatestLoadTable
+from ballast.sources.paths import path_exists
+from ballast.sources.schemas import TABLE_SCHEMAS
 from ballast.sources.typed_scan import table_path, typed_scan
 from ballast.streaming import monitors as S
 
 
-def output_root(spark: SparkSession) -> str:
-    root = spark.conf.get("ballast.output.dir", None)
-    return root.rstrip("/") if root else os.path.join(checkpoint_root(spark), "outputs")
-
-
 def daily_cross_asset_monitoring(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return plans.daily_cross_asset_monitoring(
         spark, typed_scan(spark, "daily_returns", warehouse), typed_scan(spark, "universe", warehouse),
@@ -38,10 +33,11 @@ def daily_cross_asset_monitoring(spark: SparkSession, warehouse: str, as_of: str
 
 
 def weekly_factor_review(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    try:
+    """The weekly review; a warehouse without USD returns gets an empty drawdown table."""
+    if path_exists(spark, table_path(warehouse, "benchmark_returns_fx")):
         returns_fx = typed_scan(spark, "benchmark_returns_fx", warehouse)
-    except AnalysisException:
-        returns_fx = None
+    else:
+        returns_fx = spark.createDataFrame([], TABLE_SCHEMAS["benchmark_returns_fx"])
     return plans.weekly_factor_review(
         spark, typed_scan(spark, "daily_returns", warehouse), typed_scan(spark, "universe", warehouse),
         returns_fx, as_of, output_root(spark))
@@ -77,10 +73,14 @@ def returns_fx_build(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def returns_fx_upsert(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Merge the USD return loads of the warehouse into the merged USD table
-    (latest load wins per benchmark and trade date) and return it."""
-    table = LatestLoadTable(spark, os.path.join(output_root(spark), "returns_fx_merged"))
-    table.merge(typed_scan(spark, "benchmark_returns_fx", warehouse), batch_id="warehouse-load")
+    """Merge the USD return load that the warehouse holds now into its merged
+    table (latest load wins per benchmark and trade date) and return that.
+
+    The table outlives the run, one per warehouse folder: loads delivered one
+    after the other all stay in it, and merging a load again changes nothing.
+    """
+    table = LatestLoadTable(spark, os.path.join(output_root(spark), "returns_fx_merged", warehouse_key(warehouse)))
+    table.merge(typed_scan(spark, "benchmark_returns_fx", warehouse))
     return table.read()
 
 
@@ -89,25 +89,24 @@ def _table_glob(warehouse: str, table: str) -> str:
     return os.path.join(warehouse, "{" + os.path.basename(table_path(warehouse, table)) + "}")
 
 
-def _stream_folder(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_root(spark), "streams", name, uuid.uuid4().hex)
+def _stream_folder(spark: SparkSession, name: str, warehouse: str) -> str:
+    """Progress and state of a monitor: one folder per warehouse, so that the next run goes on where this one stops."""
+    return os.path.join(checkpoint_root(spark), "streams", name, warehouse_key(warehouse))
 
 
 def streaming_freshness_monitor(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Run the freshness monitor over the USD loads available now; return its state."""
-    folder = _stream_folder(spark, "freshness")
+    """Take in the USD loads that are new since the last run; return the state over all of them."""
+    folder = _stream_folder(spark, "freshness", warehouse)
     state = os.path.join(folder, "state")
-    S.empty_state(spark, state, "benchmark_id string, latest_date date, rows_loaded long, last_load timestamp")
     loads = S.read_stream(spark, _table_glob(warehouse, "benchmark_returns_fx"), "benchmark_returns_fx")
     S.start_freshness_monitor(loads, state, os.path.join(folder, "checkpoint")).awaitTermination()
     return S.freshness_state(spark, state)
 
 
 def streaming_coverage_monitor(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Run the coverage monitor over the monitoring returns available now."""
-    folder = _stream_folder(spark, "coverage")
+    """Take in the monitoring returns that are new since the last run; return the coverage over all of them."""
+    folder = _stream_folder(spark, "coverage", warehouse)
     state = os.path.join(folder, "state")
-    S.empty_state(spark, state, "benchmark_id string, asset_class string")
     universe = typed_scan(spark, "universe", warehouse)
     returns = S.read_stream(spark, _table_glob(warehouse, "daily_returns"), "daily_returns")
     S.start_coverage_monitor(returns, universe, state, os.path.join(folder, "checkpoint")).awaitTermination()

@@ -114,7 +114,7 @@ def weight_drift(constituents: DataFrame, targets: DataFrame | None = None) -> D
     dates = (constituents.groupBy("benchmark_id")
              .agg(F.slice(F.sort_array(F.collect_set("as_of_date"), asc=False), 1, 2).alias("_d"))
              .select("benchmark_id", F.col("_d")[0].alias("_now"),
-                     F.element_at("_d", 2).alias("_prev")))
+                     F.try_element_at("_d", F.lit(2)).alias("_prev")))
     w = F.coalesce(F.col("weight"), F.lit(0.0))
     if targets is not None:
         now = (constituents.join(dates, "benchmark_id", "inner")
@@ -127,9 +127,11 @@ def weight_drift(constituents: DataFrame, targets: DataFrame | None = None) -> D
         return agg.select("benchmark_id", "ticker", F.col("_now").alias("as_of_date"),
                           F.lit(None).cast("date").alias("previous_date"), "weight_now", "weight_prev",
                           (F.col("weight_now") - F.col("weight_prev")).alias("drift"))
-    rows = (constituents.join(dates, "benchmark_id", "inner")
-            .where((F.col("as_of_date") == F.col("_now"))
-                   | (F.col("as_of_date") == F.col("_prev"))))
+    # one row per snapshot that counts, so that the join's key is (benchmark, date) and a benchmark with a long
+    # history doesn't meet in one task
+    snapshots = dates.select("benchmark_id", "_now", "_prev",
+                             F.explode(F.array_compact(F.array("_now", "_prev"))).alias("as_of_date"))
+    rows = constituents.join(snapshots, ["benchmark_id", "as_of_date"], "inner")
     agg = rows.groupBy("benchmark_id", "ticker", "_now", "_prev").agg(
         F.sum(F.when(F.col("as_of_date") == F.col("_now"), w).otherwise(0.0)).alias("weight_now"),
         F.sum(F.when(F.col("as_of_date") == F.col("_prev"), w).otherwise(0.0)).alias("weight_prev"))
@@ -215,14 +217,15 @@ def attribution_fact(returns_fx: DataFrame, constituents: DataFrame, fundamental
     days = (returns_fx.where(F.col("trade_date") >= start)
             .join(master.select("benchmark_id", "benchmark_name"), "benchmark_id", "inner")
             .select("benchmark_id", "benchmark_name", "trade_date", "total_return_usd"))
-    members = constituents.select("benchmark_id", "ticker", "weight", "as_of_date",
-                                  "next_rebalance_date")
-    matched = interval_join(days, members, ["benchmark_id"], "trade_date", "as_of_date",
-                            "next_rebalance_date", end_inclusive=True, lower=start)
     newest = Window.partitionBy("ticker").orderBy(F.col("period_end_date").desc())
     facts = (fundamentals.withColumn("_rk", F.rank().over(newest)).where(F.col("_rk") == 1)
              .select("ticker", "pe_ratio", "revenue_growth", "sector", "country"))
-    return (matched.join(facts, "ticker", "left")
+    # fundamentals meet the members, not the far larger product of days and members
+    members = (constituents.select("benchmark_id", "ticker", "weight", "as_of_date", "next_rebalance_date")
+               .where(F.col("next_rebalance_date").isNull() | (F.col("next_rebalance_date") >= start))
+               .join(facts, "ticker", "left"))
+    return (interval_join(days, members, ["benchmark_id"], "trade_date", "as_of_date", "next_rebalance_date",
+                          end_inclusive=True, lower=start)
             .select("trade_date", "benchmark_id", "benchmark_name", "ticker", "weight",
                     "total_return_usd", "pe_ratio", "revenue_growth", "sector", "country"))
 

@@ -40,26 +40,25 @@ def saa_section() -> Column:
                     F.array().cast("array<string>").alias("proposed_tilts"))
 
 
-def dashboard_feed(coverage: DataFrame, returns: DataFrame,
+def dashboard_feed(coverage: DataFrame,
                   feeds: tuple[tuple[str, str, str], ...] = FEEDS, cadence: str | None = None,
                   factor_timing: bool = True, saa: bool = True) -> DataFrame:
     """One row per feed: ``cadence, name, description, payload`` (JSON text).
 
-    ``coverage`` is ``universe_coverage`` output (one row per class) and
-    ``returns`` the class-tagged returns (``universe_returns``). Both sections
-    are single-row aggregates over bounded inputs (one entry per class).
+    ``coverage`` is ``universe_coverage`` output, one row per class. Signals
+    list the classes with returns, which are those with ``actual`` above 0.
     ``cadence`` keeps only that cadence's feeds; a model section that is
     switched off is written as ``{}``.
     """
     chosen = tuple(f for f in feeds if cadence is None or f[0] == cadence)
     diag_entry = F.struct("asset_class", F.struct("expected", "actual", "coverage"))
-    diagnostics = coverage.agg(F.map_from_entries(F.collect_list(diag_entry)).alias("diagnostics"))
     signal_entry = F.struct("asset_class", F.struct(F.lit(0.0).alias("dummy_signal"),
                                                     _horizons().alias("horizons")))
+    diagnostics = coverage.agg(
+        F.map_from_entries(F.collect_list(diag_entry)).alias("diagnostics"),
+        F.map_from_entries(F.collect_list(F.when(F.col("actual") > 0, signal_entry))).alias("signals"))
     off = F.create_map().cast("map<string,string>")
-    timing = (factor_timing_section(returns.select("asset_class").distinct()
-                                    .agg(F.map_from_entries(F.collect_list(signal_entry))).scalar())
-              if factor_timing else off)
+    timing = factor_timing_section(F.col("signals")) if factor_timing else off
     allocation = saa_section() if saa else off
     rows = F.inline(F.array(*[F.struct(F.lit(c).alias("cadence"), F.lit(n).alias("name"),
                                        F.lit(d).alias("description")) for c, n, d in chosen]))
@@ -67,5 +66,5 @@ def dashboard_feed(coverage: DataFrame, returns: DataFrame,
         F.struct(F.col("description")).alias("meta"),
         F.struct(F.col("diagnostics"), timing.alias("factor_timing"),
                  allocation.alias("saa")).alias("data")), {"ignoreNullFields": "false"})
-    return (diagnostics.select("diagnostics", rows)
+    return (diagnostics.select("diagnostics", "signals", rows)
             .select("cadence", "name", "description", payload.alias("payload")))

@@ -50,6 +50,26 @@ def fx_normalized_returns(returns: DataFrame, master: DataFrame, as_of, months:
                     .alias("total_return_usd")))
 
 
+def true_usd_returns(returns: DataFrame) -> DataFrame:
+    """USD returns by currency conversion, ``(1 + r) × fx_t / fx_(t−1) − 1``, beside the rate-level figure.
+
+    A key that was sent again counts once: the greatest ``vendor_batch_id``,
+    then the greatest return and rate, NULLs losing. A rate that is NULL or not
+    above 0 is replaced by the benchmark's last usable one. The first row of a
+    benchmark has no earlier rate and so no true return.
+    """
+    best = F.max(F.struct("vendor_batch_id", "total_return_local", "fx_rate_to_usd")).alias("_best")
+    kept = returns.groupBy("benchmark_id", "trade_date").agg(best).select("benchmark_id", "trade_date", "_best.*")
+    by_date = Window.partitionBy("benchmark_id").orderBy("trade_date")
+    usable = F.when(F.col("fx_rate_to_usd") > 0, F.col("fx_rate_to_usd"))
+    rated = kept.withColumn("fx_rate", F.last(usable, ignorenulls=True).over(by_date))
+    rated = rated.withColumn("previous_fx_rate", F.lag("fx_rate").over(by_date))
+    r = F.col("total_return_local")
+    return rated.select("trade_date", "benchmark_id", "total_return_local", "fx_rate", "previous_fx_rate",
+                        ((1 + r) * F.col("fx_rate") / F.col("previous_fx_rate") - 1).alias("true_return_usd"),
+                        usd_return(r, F.col("fx_rate_to_usd")).alias("rate_level_return_usd"))
+
+
 def latest_loads(returns_fx: DataFrame) -> DataFrame:
     """One row per ``(benchmark_id, trade_date)``: the latest load wins; ties go
     to the greater return, then the greater rate, NULLs losing.

@@ -87,33 +87,32 @@ def _with_value(holdings: DataFrame) -> DataFrame:
     return holdings.withColumn("value", F.col("quantity") * F.col("price"))
 
 
-HOT_PORTFOLIO_ROWS = 1_000_000
-HOT_PORTFOLIO_SALTS = 32
+#: Most lots of one portfolio that meet in one task of the position-weight join, on average.
+PORTFOLIO_ROWS_PER_TASK = 1_000_000
 
 
-def position_weights(holdings: DataFrame, hot_rows: int = HOT_PORTFOLIO_ROWS,
-                     salts: int = HOT_PORTFOLIO_SALTS) -> DataFrame:
+def position_weights(holdings: DataFrame, rows_per_task: int = PORTFOLIO_ROWS_PER_TASK) -> DataFrame:
     """Each holdings row with ``value``, its portfolio's ``total_value`` and ``weight``.
 
     ``total_value`` is NULL when no row of the portfolio has a value; ``weight``
     is NULL when the value is NULL or the total is NULL or 0.
 
     The totals are a map-side combined aggregate joined back on
-    ``portfolio_id``. A portfolio with more than ``hot_rows`` rows (an omnibus
-    account can hold a third of all lots) would put all its rows into one join
-    task, so its rows are spread over ``salts`` by a hash of ``holding_id`` and
-    its total is replicated once per salt; other portfolios keep salt 0. The
-    hot portfolios are found in the same aggregate and broadcast: there are at
-    most ``rows / hot_rows`` of them.
+    ``portfolio_id``. An omnibus account can hold a third of all lots and would
+    put them into one join task, so a portfolio's rows are spread over one salt
+    per ``rows_per_task`` of them, by a hash of ``holding_id``, and its total is
+    repeated for each. Most portfolios have one salt. Those with more are found
+    in the same aggregate and broadcast: there are at most
+    ``rows / rows_per_task`` of them.
     """
     valued = _with_value(holdings)
     totals = valued.groupBy("portfolio_id").agg(F.sum("value").alias("total_value"),
                                                F.count(F.lit(1)).alias("_rows"))
-    is_hot = F.col("_rows") > F.lit(int(hot_rows))
-    hot = totals.where(is_hot).select("portfolio_id", F.lit(True).alias("_hot"))
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("holding_id"), F.lit(int(salts)))).otherwise(0)
+    salts = F.ceil(F.col("_rows") / int(rows_per_task)).cast("int")
+    hot = totals.where(salts > 1).select("portfolio_id", salts.alias("_salts"))
+    salt = F.coalesce(F.pmod(F.xxhash64("holding_id"), F.col("_salts")), F.lit(0))
     rows = valued.join(F.broadcast(hot), "portfolio_id", "left").withColumn("_salt", salt.cast("int"))
-    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(int(salts) - 1))).otherwise(F.array(F.lit(0)))
+    spread = F.sequence(F.lit(0), salts - 1)
     keyed_totals = totals.select("portfolio_id", "total_value", F.explode(spread).alias("_salt"))
     cols = holdings.columns
     return (rows.join(keyed_totals, ["portfolio_id", "_salt"], "left")
@@ -440,15 +439,16 @@ def portfolio_factor_exposure(holdings: DataFrame) -> DataFrame:
 def goal_contribution(holdings: DataFrame, goal: float = 100000.0, months: int = 120,
                       expected_returns: dict[str, float] | None = None) -> DataFrame:
     """Monthly contribution that makes the projection reach ``goal`` after
-    ``months``, floored at 0: ``(goal − V₀F)·g / (F − 1)`` with ``F = (1+g)^months``,
-    or ``(goal − V₀) / months`` when ``g = 0``."""
+    ``months``, floored at 0: ``g·(goal − V₀) / (F − 1) − V₀·g`` with
+    ``F = (1+g)^months``, or ``(goal − V₀) / months`` when ``F = 1``. This form
+    stays finite where ``F`` overflows."""
     params = PortfolioParams(expected_returns=dict(
         STANDARD_EXPECTED_RETURNS if expected_returns is None else expected_returns))
     s = portfolio_summary(class_summary(holdings, params.expected_returns), params)
     g, v0, n = F.col("monthly_rate"), F.col("total_value_or_zero"), F.lit(float(months))
     grown = _growth_factor_minus_one(g, n)
-    raw = F.when(g == 0, (F.lit(float(goal)) - v0) / n).otherwise(
-        (F.lit(float(goal)) - v0 * (grown + 1)) * g / grown)
+    missing = F.lit(float(goal)) - v0
+    raw = F.when((g == 0) | (grown == 0), missing / n).otherwise(g * missing / grown - v0 * g)
     return s.select("portfolio_id", g.alias("monthly_rate"), F.lit(float(goal)).alias("goal"),
                     F.lit(int(months)).alias("months"),
                     F.greatest(raw, F.lit(0.0)).alias("contribution"))

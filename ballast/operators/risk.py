@@ -47,8 +47,12 @@ def panel_dates(daily_returns: DataFrame) -> DataFrame:
 
 
 def indexed_series(daily_returns: DataFrame) -> DataFrame:
-    """``benchmark_series`` with the panel index of each date."""
-    return benchmark_series(daily_returns).join(panel_dates(daily_returns), "as_of_date", "inner")
+    """``benchmark_series`` with the panel index of each date.
+
+    The calendar bounds the index to a few hundred rows a year, so it is
+    broadcast; joining it otherwise would shuffle the whole series by date.
+    """
+    return benchmark_series(daily_returns).join(F.broadcast(panel_dates(daily_returns)), "as_of_date", "inner")
 
 
 def rolling_volatility(daily_returns: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
@@ -154,6 +158,11 @@ def lookback_dates(daily_returns: DataFrame, as_of, lookback: int = LOOKBACK) ->
     return last.select("as_of_date", (F.lit(lookback) - F.col("_rn")).cast("int").alias("pos"))
 
 
+def in_lookback(daily_returns: DataFrame, dates: DataFrame) -> DataFrame:
+    """Returns from the first of the lookback's ``dates`` on; the bound reaches the scan, before any shuffle."""
+    return daily_returns.where(F.col("as_of_date") >= dates.agg(F.min("as_of_date")).scalar())
+
+
 PAIR_SCHEMA = ("a string, b string, n_a long, n_b long, shared long, "
                "cov double, sd_a double, sd_b double")
 
@@ -249,9 +258,9 @@ def return_correlation(daily_returns: DataFrame, as_of, lookback: int = LOOKBACK
     restricts the work and the output to those pairs.
     """
     dates = lookback_dates(daily_returns, as_of, lookback)
-    s = (benchmark_series(daily_returns.where(F.col("as_of_date") <= as_date(as_of)))
+    s = (benchmark_series(in_lookback(daily_returns, dates).where(F.col("as_of_date") <= as_date(as_of)))
          .where(F.col("ret").isNotNull())
-         .join(dates, "as_of_date", "inner")
+         .join(F.broadcast(dates), "as_of_date", "inner")  # at most ``lookback`` rows
          .select(F.col("benchmark_id").alias("series"), "pos", F.col("ret").alias("value")))
     if pairs is not None:
         wanted = (pairs.select(F.col("benchmark_a").alias("series"))

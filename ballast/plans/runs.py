@@ -25,7 +25,7 @@ from ballast.operators import performance as PF
 from ballast.operators import portfolio as P
 from ballast.operators import quality as Q
 from ballast.operators import risk as R
-from ballast.sources.feeds import run_path, write_feeds, write_partition, write_table
+from ballast.sources.feeds import run_path, write_dated, write_feeds, write_table
 
 
 def _day(as_of) -> str:
@@ -54,24 +54,21 @@ def daily_cross_asset_monitoring(spark: SparkSession, daily_returns: DataFrame,
         write_table(R.risk_summary_rows(stats), out("risk_factors_summary"))
     finally:
         stats.unpersist()
-    feeds = FD.dashboard_feed(coverage, MO.universe_returns(daily_returns, universe, as_of),
-                             FD.FEEDS, cadence="daily")
+    feeds = FD.dashboard_feed(coverage, FD.FEEDS, cadence="daily")
     write_feeds(feeds, out("feeds"))
     return coverage.withColumn("alert", F.col("coverage") < F.lit(float(threshold)))
 
 
 def weekly_factor_review(spark: SparkSession, daily_returns: DataFrame, universe: DataFrame,
-                         returns_fx: DataFrame | None, as_of, output_dir: str) -> DataFrame:
+                         returns_fx: DataFrame, as_of, output_dir: str) -> DataFrame:
     """The two weekly feed documents (identical payloads) and the factor-timing
     grid and drawdown tables behind them; raises no alerts."""
     day = _day(as_of)
     out = partial(run_path, output_dir, "weekly_factor_review", day)
     coverage = _coverage(spark, daily_returns, universe, as_of, out("coverage"))
     write_table(M.factor_timing_grid(daily_returns, universe, as_of), out("factor_timing_grid"))
-    if returns_fx is not None:
-        write_table(PF.drawdown_summary(returns_fx), out("drawdown_summary"))
-    feeds = FD.dashboard_feed(coverage, MO.universe_returns(daily_returns, universe, as_of),
-                             FD.FEEDS, cadence="weekly")
+    write_table(PF.drawdown_summary(returns_fx), out("drawdown_summary"))
+    feeds = FD.dashboard_feed(coverage, FD.FEEDS, cadence="weekly")
     write_table(feeds, out("feed_rows"))
     written = spark.read.parquet(out("feed_rows"))
     write_feeds(written, out("feeds"))
@@ -85,8 +82,7 @@ def monthly_saa_review(spark: SparkSession, daily_returns: DataFrame, universe:
     out = partial(run_path, output_dir, "monthly_saa_review", day)
     coverage = _coverage(spark, daily_returns, universe, as_of, out("coverage"))
     write_table(M.saa_tilts(daily_returns, universe, as_of), out("saa_tilts"))
-    feeds = FD.dashboard_feed(coverage, MO.universe_returns(daily_returns, universe, as_of),
-                             FD.FEEDS, cadence="monthly")
+    feeds = FD.dashboard_feed(coverage, FD.FEEDS, cadence="monthly")
     write_table(feeds, out("feed_rows"))
     written = spark.read.parquet(out("feed_rows"))
     write_feeds(written, out("feeds"))
@@ -138,7 +134,7 @@ def portfolio_review(spark: SparkSession, holdings: DataFrame, as_of, output_dir
     out = partial(run_path, output_dir, "portfolio_review", day)
     rows = P.portfolio_rows(holdings, params).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_partition(P.snapshot_rows(rows, as_of, params), f"{output_dir}/portfolio_snapshot", "as_of")
+        write_dated(P.snapshot_rows(rows, as_of, params), f"{output_dir}/portfolio_snapshot", day)
         write_table(P.stress_rows(rows, params), out("stress_test"))
         write_table(P.projection_rows(rows, params.contribution, params.months), out("growth_projection"))
         write_table(P.action_plan_rows(rows), out("action_plan"))

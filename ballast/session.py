@@ -41,21 +41,17 @@ def build_session(master: str | None = None, app_name: str = "ballast",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder of the cluster, from ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
 
     Outputs of runs, streaming progress and lineage cuts all live under it, so
-    that they survive the loss of any executor. Only in local mode, when the
-    setting is absent, a fresh folder is made for this session and recorded in
-    the session, as tests do.
+    that they survive the loss of any executor. Only in local mode, when none
+    is set, a fresh folder is made for this session, as tests do.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="ballast-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ballast-"))
+    return context.getCheckpointDir()

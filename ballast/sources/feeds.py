@@ -22,10 +22,9 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partition(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+def write_dated(df: DataFrame, path: str, as_of: str) -> None:
+    """Write one date of a table partitioned by ``as_of``, replacing that date even if ``df`` has no rows."""
+    write_table(df.drop("as_of"), os.path.join(path, f"as_of={as_of}"))
 
 
 def run_path(root: str, run: str, as_of: str, name: str) -> str:

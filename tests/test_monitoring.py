@@ -168,7 +168,7 @@ def test_feed_envelope(spark):
     r = returns(spark, [(D(2026, 6, 30), "E1", 0.01)])
     u = universe(spark, [("equity", "E1", "daily", 2), ("volatility", None, "daily", 2)])
     cov = MO.universe_coverage(r, u, "2026-06-30")
-    feeds = {x["name"]: x for x in FD.dashboard_feed(cov, MO.universe_returns(r, u, "2026-06-30")).collect()}
+    feeds = {x["name"]: x for x in FD.dashboard_feed(cov).collect()}
     assert set(feeds) == {"cross_asset_heatmap", "risk_factors_summary", "factor_timing_grid",
                           "drawdown_summary", "saa_proposals"}
     weekly = json.loads(feeds["factor_timing_grid"]["payload"])
@@ -190,7 +190,7 @@ def test_feed_sections_switched_off_and_cadence(spark):
     r = returns(spark, [(D(2026, 6, 30), "E1", 0.01)])
     u = universe(spark, [("equity", "E1", "daily", 2)])
     cov = MO.universe_coverage(r, u, "2026-06-30")
-    out = FD.dashboard_feed(cov, MO.universe_returns(r, u, "2026-06-30"), cadence="weekly",
+    out = FD.dashboard_feed(cov, cadence="weekly",
                            factor_timing=False, saa=False).collect()
     assert [x["name"] for x in out] == ["factor_timing_grid", "drawdown_summary"]
     data = json.loads(out[0]["payload"])["data"]

@@ -190,8 +190,8 @@ def test_hot_portfolio_salting_gives_the_same_weights(spark):
     rows = [(i, 1, f"S{i % 7}", float(i % 5 + 1), 10.0, "equities", None, None, None) for i in range(300)]
     rows += [(1000 + i, 2, f"T{i}", 1.0, 3.0, "bonds", None, None, None) for i in range(4)]
     h = holdings(spark, rows)
-    plain = sorted(map(tuple, P.position_weights(h, hot_rows=10**9).collect()))
-    salted = P.position_weights(h, hot_rows=50, salts=8)
+    plain = sorted(map(tuple, P.position_weights(h, rows_per_task=10**9).collect()))
+    salted = P.position_weights(h, rows_per_task=50)
     assert sorted(map(tuple, salted.collect())) == plain
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "_salt" in plan

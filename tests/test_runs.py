@@ -106,7 +106,6 @@ def test_freshness_stream_restarts_exactly_once(spark, tmp_path):
     os.makedirs(landing)
     sources = _split_by_load(spark, fx, str(tmp_path / "parts"), 3)
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    S.empty_state(spark, state, "benchmark_id string, latest_date date, rows_loaded long, last_load timestamp")
 
     def land(i):
         spark.read.parquet(sources[i]).write.mode("overwrite").parquet(os.path.join(landing, f"part={i}"))
@@ -135,7 +134,6 @@ def test_coverage_stream_matches_batch(spark, tmp_path):
     landing = str(tmp_path / "landing")
     r.repartition(4).write.parquet(landing)
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    S.empty_state(spark, state, "benchmark_id string, asset_class string")
     stream = S.read_stream(spark, landing, "daily_returns", max_files_per_trigger=1)
     S.start_coverage_monitor(stream, u, state, ckpt).awaitTermination()
     got = sorted(map(tuple, S.coverage_state(spark, u, state).collect()))
@@ -147,14 +145,15 @@ def test_latest_load_merge_is_order_and_repeat_independent(spark, tmp_path):
     fx = typed_scan(spark, "benchmark_returns_fx", warehouse("odd"))
     a, b, c = fx.randomSplit([0.3, 0.3, 0.4], seed=1)
     t1 = LatestLoadTable(spark, str(tmp_path / "t1"))
-    for i, part in enumerate((a, b, c)):
-        t1.merge(part, f"load-{i}")
+    for part in (a, b, c):
+        t1.merge(part)
     t2 = LatestLoadTable(spark, str(tmp_path / "t2"))
-    t2.merge(c, "load-c")
-    t2.merge(a, "load-a")
-    t2.merge(a, "load-a")
-    t2.compact()
-    t2.merge(b, "load-b")
+    t2.merge(c)
+    t2.merge(a)
+    t2.merge(a)
+    assert t2.compact() == 1
+    t2.merge(b)
+    t2.merge(a)
     expected = sorted(map(tuple, PF.latest_loads(fx).collect()))
     assert sorted(map(tuple, t1.read().collect())) == expected
     assert sorted(map(tuple, t2.read().collect())) == expected
