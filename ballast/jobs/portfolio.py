@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.functions.columns import as_date
-from ballast.jobs.common import DEFAULT_AS_OF, output_root
+from ballast.jobs.common import DEFAULT_AS_OF, output_root, warehouse_key
 from ballast.operators import portfolio as P
-from ballast.sources.feeds import write_dated
+from ballast.operators.exports import exported_positions, failed_exports
+from ballast.sources.feeds import write_dated, write_table
 from ballast.sources.typed_scan import typed_scan
 
 
@@ -77,5 +79,25 @@ def goal_contribution(spark: SparkSession, warehouse: str) -> DataFrame:
     return P.goal_contribution(_holdings(spark, warehouse), goal=100000.0, months=120)
 
 
+def broker_holdings_import(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Turn the broker exports into the holdings history table, and return that.
+
+    Positions without a symbol or quantity go to the quarantine table, and
+    exports without positions to the table of failed exports. All three are
+    made from all exports, so importing them again changes nothing.
+    """
+    exports = typed_scan(spark, "broker_exports", warehouse)
+    folder = os.path.join(output_root(spark), "broker_holdings", warehouse_key(warehouse))
+    history = os.path.join(folder, "history")
+    positions = exported_positions(exports).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(positions.where("accepted").drop("accepted"), history)
+        write_table(positions.where("not accepted").drop("accepted"), os.path.join(folder, "quarantine"))
+    finally:
+        positions.unpersist()
+    write_table(failed_exports(exports), os.path.join(folder, "failed"))
+    return spark.read.parquet(history)
+
+
 def duplicate_portfolio_imports(spark: SparkSession, warehouse: str) -> DataFrame:
     return P.duplicate_portfolio_imports(_holdings(spark, warehouse))

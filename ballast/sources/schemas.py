@@ -43,6 +43,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "holdings": _schema(
         ("holding_id", L), ("portfolio_id", L), ("symbol", S), ("quantity", D), ("price", D),
         ("asset_class", S), ("theme", S), ("beta", D), ("duration", D)),
+    "broker_exports": _schema(
+        ("export_id", L), ("portfolio_id", L), ("as_of_date", DT), ("received_at", TS),
+        ("positions", T.ArrayType(_schema(("symbol", S), ("quantity", D), ("price", D), ("asset_class", S))))),
 }
 
 # Declared primary keys of the warehouse tables, in key order.

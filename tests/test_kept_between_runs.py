@@ -114,3 +114,23 @@ def test_a_rerun_without_rows_replaces_what_was_there(spark, outputs, tmp_path):
     assert spark.read.parquet(drawdowns).count() > 0
     runs.weekly_factor_review(spark, folder)
     assert spark.read.parquet(drawdowns).count() == 0
+
+
+def test_broker_exports_become_one_holdings_history(spark, outputs, tmp_path):
+    day, at = dt.date, dt.datetime
+    held = [(" abcd ", 2.0, 10.0, " Equities"), ("CASH", None, 1.0, "cash"), ("  ", 1.0, 1.0, None), ("X", 1.0, float("nan"), "")]
+    exports = [(1, 7, day(2026, 1, 30), at(2026, 1, 31), held), (1, 7, day(2026, 1, 30), at(2026, 1, 31), held),
+               (2, 7, day(2026, 2, 27), at(2026, 3, 1), [("OLD", 1.0, 1.0, "cash")]), (3, 7, day(2026, 2, 27), at(2026, 3, 9), []),
+               (4, 7, day(2026, 3, 31), at(2026, 4, 1), None), (5, 7, day(2026, 4, 30), at(2026, 5, 1), [("B", -1.0, None, "bonds")])]
+    folder = str(tmp_path / "wh")
+    spark.createDataFrame(exports, "export_id long, portfolio_id long, as_of_date date, received_at timestamp, positions "
+                          "array<struct<symbol:string,quantity:double,price:double,asset_class:string>>").write.parquet(
+        os.path.join(folder, "broker_exports.parquet"))
+    for _ in range(2):
+        assert rows(portfolio.broker_holdings_import(spark, folder)) == [
+            (7, day(2026, 1, 30), day(2026, 2, 27), 1, 1, "ABCD", 2.0, 10.0, "equities"),
+            (7, day(2026, 1, 30), day(2026, 2, 27), 1, 4, "X", 1.0, None, None),
+            (7, day(2026, 4, 30), None, 5, 1, "B", -1.0, None, "bonds")]
+    tables = os.path.join(outputs, "broker_holdings", warehouse_key(folder))
+    assert rows(spark.read.parquet(f"{tables}/quarantine").select("export_id", "position")) == [(1, 2), (1, 3)]
+    assert rows(spark.read.parquet(f"{tables}/failed").select("export_id")) == [(4,)]
