@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballast.functions.columns import as_date
 from ballast.jobs.common import DEFAULT_AS_OF, output_root, warehouse_key
+from ballast.operators import blueprint as B
 from ballast.operators import portfolio as P
 from ballast.operators.exports import exported_positions, failed_exports
 from ballast.sources.feeds import write_dated, write_table
@@ -20,6 +21,14 @@ def _holdings(spark: SparkSession, warehouse: str) -> DataFrame:
     return typed_scan(spark, "holdings", warehouse)
 
 
+def _dated(spark: SparkSession, df: DataFrame, table: str, as_of: str) -> DataFrame:
+    """Replace one date of an output table and read it back."""
+    path = os.path.join(output_root(spark), table)
+    write_dated(df, path, as_of)
+    written = spark.read.parquet(os.path.join(path, f"as_of={as_of}"))
+    return written.withColumn("as_of", as_date(as_of)).select(df.columns)
+
+
 def typed_scan_holdings(spark: SparkSession, warehouse: str) -> DataFrame:
     """Broker holdings with the declared schema, NaN as NULL."""
     return _holdings(spark, warehouse)
@@ -64,11 +73,7 @@ def action_plan(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def portfolio_snapshot(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write the snapshot of ``as_of`` to the snapshot table, and return what was written."""
-    path = os.path.join(output_root(spark), "portfolio_snapshot")
-    snapshot = P.portfolio_snapshot(_holdings(spark, warehouse), as_of)
-    write_dated(snapshot, path, as_of)
-    written = spark.read.parquet(os.path.join(path, f"as_of={as_of}"))
-    return written.withColumn("as_of", as_date(as_of)).select(snapshot.columns)
+    return _dated(spark, P.portfolio_snapshot(_holdings(spark, warehouse), as_of), "portfolio_snapshot", as_of)
 
 
 def portfolio_factor_exposure(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -99,5 +104,12 @@ def broker_holdings_import(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.parquet(history)
 
 
+def investor_blueprint(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write every investor's blueprint for ``as_of`` to the blueprint table, and return what was written."""
+    positions = exported_positions(typed_scan(spark, "broker_exports", warehouse))
+    blueprint = B.investor_blueprint(B.holdings_on(positions, as_of), typed_scan(spark, "investor_plans", warehouse), as_of)
+    return _dated(spark, blueprint, "investor_blueprint", as_of)
+
+
 def duplicate_portfolio_imports(spark: SparkSession, warehouse: str) -> DataFrame:
     return P.duplicate_portfolio_imports(_holdings(spark, warehouse))

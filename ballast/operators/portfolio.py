@@ -312,6 +312,16 @@ def projection_rows(summary: DataFrame, contribution: float, months: int) -> Dat
                     .alias("projected_value")))
 
 
+def _direction(drift: Column) -> Column:
+    return F.when(drift > 0, F.lit("Trim")).otherwise(F.lit("Add"))
+
+
+def rebalance_message(drift: Column, amount: Column, asset_class: Column, target: Column) -> Column:
+    """Advice on a class whose weight has drifted from its target."""
+    return F.concat(_direction(drift), F.lit(" approximately $"), amount_text(amount), F.lit(" in "), asset_class,
+                    F.lit(" to move toward "), percent_text(target, 0), F.lit(" target."))
+
+
 def _rebalance_rows(targets: tuple[tuple[str, float], ...], threshold: float) -> Column:
     """Array of rebalance actions from a ``portfolio_summary`` row built with
     the same ``targets`` (its ``_target_value_<i>`` is NULL when not held)."""
@@ -323,10 +333,8 @@ def _rebalance_rows(targets: tuple[tuple[str, float], ...], threshold: float) ->
             F.try_divide(held_value, F.col("allocated_value")))
         drift = current - F.lit(float(target))
         amount = F.abs(drift) * total
-        direction = F.when(drift > 0, F.lit("Trim")).otherwise(F.lit("Add"))
-        message = F.concat(direction, F.lit(" approximately $"), amount_text(amount),
-                           F.lit(f" in {asset_class} to move toward "),
-                           percent_text(F.lit(float(target)), 0), F.lit(" target."))
+        direction = _direction(drift)
+        message = rebalance_message(drift, amount, F.lit(asset_class), F.lit(float(target)))
         rows.append(F.when(current.isNotNull() & (F.abs(drift) >= F.lit(float(threshold))),
                            F.struct(F.lit(i + 1).alias("ordinal"),
                                     F.lit(asset_class).alias("asset_class"),
@@ -348,9 +356,10 @@ def rebalance_actions(holdings: DataFrame, targets: tuple[tuple[str, float], ...
                     "message"))
 
 
-def _concentration_message(symbol: Column, weight: Column, max_single: float) -> Column:
+def concentration_message(symbol: Column, weight: Column, max_single: Column) -> Column:
+    """Advice on a position above the limit ``max_single``."""
     return F.concat(F.lit("Reduce "), symbol, F.lit(" which is "), percent_text(weight, 1),
-                    F.lit(" of the portfolio (above "), percent_text(F.lit(float(max_single)), 0),
+                    F.lit(" of the portfolio (above "), percent_text(max_single, 0),
                     F.lit(" limit)."))
 
 
@@ -360,7 +369,7 @@ def concentration_actions(holdings: DataFrame, max_single: float = MAX_SINGLE_PO
     top = top_positions(holdings, k)
     return (top.where(F.col("weight") > F.lit(float(max_single)))
             .select("portfolio_id", "rank", "symbol", "weight",
-                    _concentration_message(F.col("symbol"), F.col("weight"), max_single)
+                    concentration_message(F.col("symbol"), F.col("weight"), F.lit(float(max_single)))
                     .alias("message")))
 
 
@@ -370,7 +379,7 @@ def action_plan(holdings: DataFrame, params: PortfolioParams = PortfolioParams()
     return action_plan_rows(portfolio_rows(holdings, params))
 
 
-def _top_array(holdings: DataFrame, k: int) -> DataFrame:
+def top_array(holdings: DataFrame, k: int) -> DataFrame:
     """Per portfolio, its top-``k`` positions (rank order) without weights."""
     valued = _with_value(holdings)
     order = Window.partitionBy("portfolio_id").orderBy(
@@ -391,7 +400,7 @@ def portfolio_rows(holdings: DataFrame, params: PortfolioParams = PortfolioParam
     the joined row, so no union or window over the plan rows is needed.
     """
     summary = portfolio_summary(class_summary(holdings, params.expected_returns), params)
-    joined = summary.join(_top_array(holdings, params.k), "portfolio_id", "left")
+    joined = summary.join(top_array(holdings, params.k), "portfolio_id", "left")
     top_type = "array<struct<rank:int,symbol:string,asset_class:string,value:double,weight:double>>"
     top = F.coalesce(F.transform(F.col("_top"), lambda x: F.struct(
         x["rank"].alias("rank"), x["symbol"].alias("symbol"), x["asset_class"].alias("asset_class"),
@@ -402,7 +411,7 @@ def portfolio_rows(holdings: DataFrame, params: PortfolioParams = PortfolioParam
     concentration = F.transform(
         F.filter(F.col("top_positions"), lambda x: x["weight"] > F.lit(float(params.max_single))),
         lambda x: F.struct(F.lit("concentration").alias("kind"),
-                           _concentration_message(x["symbol"], x["weight"], params.max_single)
+                           concentration_message(x["symbol"], x["weight"], F.lit(float(params.max_single)))
                            .alias("message")))
     notes = F.array(*[F.struct(F.lit("note").alias("kind"), F.lit(n).alias("message"))
                       for n in params.notes]).cast("array<struct<kind:string,message:string>>")

@@ -43,6 +43,13 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "holdings": _schema(
         ("holding_id", L), ("portfolio_id", L), ("symbol", S), ("quantity", D), ("price", D),
         ("asset_class", S), ("theme", S), ("beta", D), ("duration", D)),
+    "investor_plans": _schema(
+        ("portfolio_id", L), ("risk_tolerance", S), ("investment_horizon_years", I), ("objective", S),
+        ("policy_targets", T.ArrayType(_schema(("asset_class", S), ("target", D)))),
+        ("expected_returns", T.ArrayType(_schema(("asset_class", S), ("annual_return", D)))),
+        ("stress_tests", T.ArrayType(_schema(("name", S), ("description", S), ("shocks", T.ArrayType(
+            _schema(("asset_class", S), ("shock", D))))))),
+        ("rebalance_threshold", D), ("max_single_position", D), ("monthly_contribution", D)),
     "broker_exports": _schema(
         ("export_id", L), ("portfolio_id", L), ("as_of_date", DT), ("received_at", TS),
         ("positions", T.ArrayType(_schema(("symbol", S), ("quantity", D), ("price", D), ("asset_class", S))))),
