@@ -10,6 +10,7 @@ from ballast.operators import feeds as FD
 from ballast.operators import models as M
 from ballast.operators import monitoring as MO
 from ballast.operators import risk as R
+from ballast.operators.factors import return_attribution_factor as return_attribution
 from ballast.sources.feeds import run_path, write_feeds, write_table
 from ballast.sources.typed_scan import typed_scan
 
@@ -58,6 +59,11 @@ def return_correlation(spark: SparkSession, warehouse: str, as_of: str = DEFAULT
     return R.return_correlation(typed_scan(spark, "daily_returns", warehouse), as_of, 252)
 
 
+def return_attribution_factor(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What the asset-class returns explain of each benchmark's past year."""
+    return return_attribution(*_inputs(spark, warehouse), as_of)
+
+
 def cross_asset_heatmap(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return R.cross_asset_heatmap(*_inputs(spark, warehouse), as_of)
 

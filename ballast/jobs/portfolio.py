@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ballast.functions.columns import as_date
 from ballast.jobs.common import DEFAULT_AS_OF, output_root, warehouse_key
 from ballast.operators import blueprint as B
+from ballast.operators import exports as E
+from ballast.operators import factors as R
 from ballast.operators import portfolio as P
-from ballast.operators.exports import exported_positions, failed_exports
 from ballast.sources.feeds import write_dated, write_table
 from ballast.sources.typed_scan import typed_scan
 
@@ -94,22 +95,33 @@ def broker_holdings_import(spark: SparkSession, warehouse: str) -> DataFrame:
     exports = typed_scan(spark, "broker_exports", warehouse)
     folder = os.path.join(output_root(spark), "broker_holdings", warehouse_key(warehouse))
     history = os.path.join(folder, "history")
-    positions = exported_positions(exports).persist(StorageLevel.MEMORY_AND_DISK)
+    positions = E.exported_positions(exports).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(positions.where("accepted").drop("accepted"), history)
         write_table(positions.where("not accepted").drop("accepted"), os.path.join(folder, "quarantine"))
     finally:
         positions.unpersist()
-    write_table(failed_exports(exports), os.path.join(folder, "failed"))
+    write_table(E.failed_exports(exports), os.path.join(folder, "failed"))
     return spark.read.parquet(history)
 
 
 def investor_blueprint(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write every investor's blueprint for ``as_of`` to the blueprint table, and return what was written."""
-    positions = exported_positions(typed_scan(spark, "broker_exports", warehouse))
+    positions = E.exported_positions(typed_scan(spark, "broker_exports", warehouse))
     blueprint = B.investor_blueprint(B.holdings_on(positions, as_of), typed_scan(spark, "investor_plans", warehouse), as_of)
     return _dated(spark, blueprint, "investor_blueprint", as_of)
 
 
+def portfolio_pnl_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Value, profit or loss and money moved of every portfolio and export date."""
+    return E.portfolio_pnl_history(typed_scan(spark, "broker_exports", warehouse))
+
+
+def portfolio_historical_risk(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The past year's class returns replayed on every portfolio's holdings."""
+    return R.portfolio_historical_risk(_holdings(spark, warehouse), typed_scan(spark, "daily_returns", warehouse),
+                                       typed_scan(spark, "universe", warehouse), as_of)
+
+
 def duplicate_portfolio_imports(spark: SparkSession, warehouse: str) -> DataFrame:
     return P.duplicate_portfolio_imports(_holdings(spark, warehouse))

@@ -43,3 +43,31 @@ def exported_positions(exports: DataFrame) -> DataFrame:
                        text("symbol", F.upper), null_if_nan(F.col("_p.quantity")).alias("quantity"),
                        null_if_nan(F.col("_p.price")).alias("price"), text("asset_class", F.lower))
     return rows.withColumn("accepted", F.col("symbol").isNotNull() & F.col("quantity").isNotNull())
+
+
+def portfolio_pnl_history(exports: DataFrame) -> DataFrame:
+    """Value of every valid export, and its change split into price moves (``pnl``) and money moved (``flow``).
+
+    ``pnl`` covers symbols that were held before and are held now, at their
+    earlier quantity; cash and complete purchases or sales are flow.
+    """
+    valid = exports.select("export_id", "portfolio_id", "as_of_date").distinct().join(valid_exports(exports), "export_id")
+    by_date = Window.partitionBy("portfolio_id").orderBy("as_of_date")
+    dates = valid.select("portfolio_id", "as_of_date", F.lag("as_of_date").over(by_date).alias("previous_date"))
+    amount = F.col("quantity") * F.col("price")
+    units = (exported_positions(exports).where(F.col("accepted") & F.col("price").isNotNull())
+             .groupBy("portfolio_id", "as_of_date", "symbol").agg(F.sum("quantity").alias("_units"), F.sum(amount).alias("_amount")))
+    held = units.join(dates, ["portfolio_id", "as_of_date"])
+    by_symbol = Window.partitionBy("portfolio_id", "symbol").orderBy("as_of_date")
+    before = F.lag(F.struct("as_of_date", "_units", "_amount")).over(by_symbol)
+    price = F.try_divide(F.col("_amount"), F.col("_units"))
+    move = F.when((F.col("symbol") != "CASH") & (F.col("_before.as_of_date") == F.col("previous_date")),
+                  F.col("_before._units") * (price - F.try_divide(F.col("_before._amount"), F.col("_before._units"))))
+    sums = (held.withColumn("_before", before).groupBy("portfolio_id", "as_of_date")
+            .agg(F.sum("_amount").alias("value"), F.sum(move).alias("pnl")))
+    zero, later = F.lit(0.0), F.col("previous_date").isNotNull()
+    rows = dates.join(sums, ["portfolio_id", "as_of_date"], "left").withColumns(
+        {"value": F.coalesce("value", zero), "pnl": F.when(later, F.coalesce("pnl", zero))})
+    change = F.col("value") - F.lag("value").over(by_date)
+    return rows.select("portfolio_id", "as_of_date", "previous_date", "value", F.round("pnl", 6).alias("pnl"),
+                       F.round(change - F.col("pnl"), 6).alias("flow"))
