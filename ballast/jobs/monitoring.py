@@ -88,6 +88,11 @@ def factor_timing_forecast(spark: SparkSession, warehouse: str, as_of: str = DEF
                                     M.HORIZONS, M.MIN_OBS, seed=42)
 
 
+def factor_timing_backtest(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Walk-forward test of the forecast models, year by year."""
+    return M.factor_timing_backtest(typed_scan(spark, "daily_returns", warehouse), as_of)
+
+
 def saa_tilts(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return M.saa_tilts(*_inputs(spark, warehouse), as_of)
 

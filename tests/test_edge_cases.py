@@ -76,3 +76,21 @@ def test_lookback_bound_reaches_the_scan_and_dates_are_broadcast(spark, tmp_path
             assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_backtest_knows_only_earlier_years(spark):
+    def series(days, last):
+        return spark.range(days).select(F.date_add(F.lit("2020-01-01"), F.col("id").cast("int")).alias("as_of_date"), F.lit("A").alias("benchmark_id"),
+                                        F.when(F.col("id") == days - 1, last).otherwise(F.sin("id") / 100).alias("daily_return"))
+
+    test = lambda df: {(r.horizon, r.as_of_date): r for r in M.factor_timing_backtest(df, "2026-06-30", (2, 5), 50, max_iter=2).collect()}
+    short, full = test(series(400, 0.0)), test(series(420, 0.5))
+    assert {d.year for _, d in full} == {2021} and len(full) == 2 * (420 - 366)
+    for at, row in short.items():
+        if at[1] == D(2021, 2, 3):  # the two series differ in this date's own return
+            continue
+        assert (row.forecast, row.baseline, row.training_rows) == (full[at].forecast, full[at].baseline, full[at].training_rows)
+    # labels of 2 and 5 days that end in 2020, from the fifth day on, when all trailing returns are known
+    assert {h: full[h, D(2021, 1, 1)].training_rows for h in (2, 5)} == {2: 366 - 4 - 2, 5: 366 - 4 - 5}
+    assert short[2, D(2021, 2, 2)].realised is None and full[2, D(2021, 2, 2)].realised is not None
+    assert M.factor_timing_backtest(series(40, 0.0), "2026-06-30").count() == 0
