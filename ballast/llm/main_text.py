@@ -200,7 +200,9 @@ def text_by_markup(page: str | None) -> str | None:
 def pages_labelled_by_markup(pages: DataFrame, most: int = SAMPLE_PAGES) -> DataFrame:
     """(html, main_text) of at most ``most`` pages whose tags mark an article, chosen by a hash of the page."""
     label = F.udf(text_by_markup, "string")
-    chosen = pages.select("html", F.xxhash64("html").alias("order")).where("html is not null").orderBy("order").limit(most)
+    pages = pages.where("html is not null").select("html", F.xxhash64("html").alias("order"))
+    last = pages.select("order").distinct().orderBy("order").limit(most).agg(F.max("order")).first()[0]
+    chosen = pages.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"])  # copies count once
     return chosen.select("html", label("html").alias("main_text")).where("main_text is not null")
 
 
