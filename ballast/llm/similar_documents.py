@@ -249,8 +249,11 @@ def similar_groups(documents: DataFrame, scratch: Scratch) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     sets = scratch.write(shingle_sets(documents, shingle_frequencies(documents)), "sets")
     keys = sets.select("shingles", "n_shingles", "counts", F.explode("keys").alias("key"))
-    shared = scratch.write(keys.groupBy("key").agg(F.min("shingles").alias("b"), F.max("shingles").alias("last"), F.count("*").alias("n"))
-                           .where("b < last").select("key", "b", "n"), "shared")
+    alike = (F.col("n") > 2) | (100 * F.col("small") >= SIMILAR * F.col("large"))  # two sets of very different sizes can't be similar
+    shared = scratch.write(
+        keys.groupBy("key").agg(F.min("shingles").alias("b"), F.max("shingles").alias("last"), F.count("*").alias("n"),
+                                F.min("n_shingles").alias("small"), F.max("n_shingles").alias("large"))
+        .where((F.col("b") < F.col("last")) & alike).select("key", "b", "n"), "shared")
     rows = keys.join(broadcast_if_small(shared), "key")
     tested = (rows.where(F.col("n") <= TESTED_SETS).groupBy("key").agg(F.collect_list(F.struct("shingles", "n_shingles", "counts")).alias("sets"))
               .select("sets").mapInArrow(_candidates, "a long, b long"))
