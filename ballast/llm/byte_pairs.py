@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ballast.llm.text import release_memory
+
 #: Split pattern of the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_PAIR = np.int32(2**31 - 1)
 WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128)
 #: Pieces remembered by a worker between texts, and characters encoded together.
-CACHED_PIECES = 300_000
-GROUP_CHARS = 1 << 21
+CACHED_PIECES = 200_000
+MATRIX_CELLS = 1 << 17
+GROUP_CHARS = 1 << 19
 
 
 def load_tokens(path: str | None = None) -> list[bytes]:
@@ -137,8 +140,9 @@ class BytePairs:
             else:
                 by_width.setdefault(next(w for w in WIDTHS if len(raw) <= w), []).append((piece, raw))
         for width, rows in by_width.items():
-            for i in range(0, len(rows), 1 << 14):
-                part = rows[i:i + (1 << 14)]
+            step = MATRIX_CELLS // width
+            for i in range(0, len(rows), step):
+                part = rows[i:i + step]
                 yield from zip((p for p, _ in part), self._merge_rows([r for _, r in part], width), strict=True)
 
     def _merge_rows(self, rows: list[bytes], width: int) -> list[bytes]:
@@ -206,30 +210,41 @@ class BytePairs:
         return self.bytes[np.repeat(self.starts[ids] - (ends - size), size) + np.arange(ends[-1])].tobytes()
 
 
-def _mapped(df: DataFrame, source: str, target: str, spark: SparkSession, pairs: BytePairs, work) -> DataFrame:
-    """``df`` with a binary column ``target`` that ``work(pairs, values)`` makes of ``source``."""
-    shared = spark.sparkContext.broadcast(pairs)
-    schema = T.StructType([f for f in df.schema if f.name != target] + [T.StructField(target, T.BinaryType())])
+def _with_binary(df: DataFrame, pairs: BytePairs, source: str, targets: list[str],
+                 work: Callable[[BytePairs, list], list[list[bytes]]]) -> DataFrame:
+    """``df`` with binary columns ``targets``, which ``work`` makes of the values of ``source``."""
+    shared = df.sparkSession.sparkContext.broadcast(pairs)
+    kept = [f for f in df.schema if f.name not in targets]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for i in range(0, whole.num_rows, 1000):
                 batch = whole.slice(i, 1000)
-                made = pa.array(work(shared.value, batch.column(source).to_pylist()), pa.binary())
-                names = [n for n in batch.schema.names if n != target]
-                yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [made], [*names, target])
+                made = [pa.array(x, pa.binary()) for x in work(shared.value, batch.column(source).to_pylist())]
+                yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *made], [*(f.name for f in kept), *targets])
+            release_memory()
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, T.StructType([*kept, *(T.StructField(t, T.BinaryType()) for t in targets)]))
 
 
 def encode(df: DataFrame, pairs: BytePairs, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of each text. A null or empty text has none; other columns stay."""
-    return _mapped(df, text, ids, df.sparkSession, pairs, lambda p, values: p.encode([v or "" for v in values]))
+    return _with_binary(df, pairs, text, [ids], lambda p, values: [p.encode([v or "" for v in values])])
 
 
 def decode(df: DataFrame, pairs: BytePairs, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that each row's token ids stand for. Null ids give no bytes."""
-    return _mapped(df, ids, decoded, df.sparkSession, pairs, lambda p, values: [p.decode(v or b"") for v in values])
+    return _with_binary(df, pairs, ids, [decoded], lambda p, values: [[p.decode(v or b"") for v in values]])
+
+
+def encode_and_decode(df: DataFrame, pairs: BytePairs, text: str = "text", ids: str = "token_ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """``encode``, then ``decode`` its ids, in one pass over the texts."""
+    def work(p: BytePairs, values: list) -> list[list[bytes]]:
+        coded = p.encode([v or "" for v in values])
+        return [coded, [p.decode(c) for c in coded]]
+
+    return _with_binary(df, pairs, text, [ids, decoded], work)
 
 
 def token_digests(spark: SparkSession, warehouse: str, ranks: str | None = None) -> DataFrame:
@@ -240,8 +255,6 @@ def token_digests(spark: SparkSession, warehouse: str, ranks: str | None = None)
     """
     pairs = BytePairs(load_tokens(ranks))
     documents = spark.read.parquet(f"{warehouse}/documents.parquet").select("doc_id", "text")
-    encoded = encode(documents, pairs).select(
+    return encode_and_decode(documents, pairs).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
-    return decode(encoded, pairs).select("doc_id", "n_tokens", "ids_sha256",
-                                         F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.llm.quality_rules import _CLASS, Rules, _ngrams, _row_sums
+from ballast.llm.quality_rules import CHARACTER_CLASS, Rules, text_ngrams, row_sums
 from ballast.llm.text import SPACE, mix, text_slices
 
 SAMPLE_TEXTS = 2500
@@ -40,15 +40,15 @@ POWERS = 3**np.arange(LABELLERS)
 def _shares(body: np.ndarray, offsets: np.ndarray) -> tuple[Rules, dict[str, np.ndarray]]:
     """What the labellers look at, as shares of each text."""
     rules = Rules(body, offsets)
-    words, chars, kind = np.maximum(rules.n_words, 1), np.maximum(rules.word_chars, 1), _CLASS[body]
-    ends = _row_sums((body == ord(".")) | (body == ord("!")) | (body == ord("?")), offsets)
-    lines = 1 + _row_sums(body == 0x0A, offsets)
+    words, chars, kind = np.maximum(rules.n_words, 1), np.maximum(rules.word_chars, 1), CHARACTER_CLASS[body]
+    ends = row_sums((body == ord(".")) | (body == ord("!")) | (body == ord("?")), offsets)
+    lines = 1 + row_sums(body == 0x0A, offsets)
     return rules, {"repeats": rules.n_repeat_words / words, "symbols": rules.n_symbols / chars,
-                   "capitals": _row_sums(kind == 26, offsets) / chars,
-                   "shouting": _row_sums(np.r_[False, (kind[1:] == 26) & (kind[:-1] == 26)][:len(kind)], offsets) / chars,
+                   "capitals": row_sums(kind == 26, offsets) / chars,
+                   "shouting": row_sums(np.r_[False, (kind[1:] == 26) & (kind[:-1] == 26)][:len(kind)], offsets) / chars,
                    "copied lines": rules.n_dup_lines / lines,
                    "stutters": rules.n_stutters / words,
-                   "letters": _row_sums((kind < 27) | (kind > 31), offsets) / np.maximum(_row_sums(~SPACE[body], offsets), 1),
+                   "letters": row_sums((kind < 27) | (kind > 31), offsets) / np.maximum(row_sums(~SPACE[body], offsets), 1),
                    "symbols a word": rules.n_symbols / words, "word length": rules.word_chars / words, "sentence length": rules.n_words / np.maximum(ends, 1)}
 
 
@@ -106,7 +106,7 @@ def _rule_slots(shares: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _ngram_slots(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    row, codes = _ngrams(body, offsets)
+    row, codes = text_ngrams(body, offsets)
     return row, (codes.astype(np.int64) * 0x9E3779B1 >> 8) % FEATURES
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballast.llm.storage import Scratch, broadcast_if_small
-from ballast.llm.text import NEW_LINE, Words, text_slices
+from ballast.llm.text import NEW_LINE, Words, release_memory, text_slices
 
 WINDOW_LINES = 3
 
@@ -72,6 +72,7 @@ def _drop_lines(size: int):
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in names), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                 [*names, "text", "lines_removed"])
+            release_memory()
     return run
 
 

@@ -31,8 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.llm.storage import Scratch, broadcast_if_small
-from ballast.llm.text import Words, text_slices, windows
+from ballast.llm.storage import BROADCAST_ROWS, Scratch, broadcast_if_small
+from ballast.llm.text import Words, release_memory, text_slices, windows
 
 WINDOW = 13
 ANCHOR = 5
@@ -130,7 +130,7 @@ def repeated_factors(documents: DataFrame, scratch: Scratch, size: int = WINDOW,
     spans = scratch.write(anchors.join(broadcast_if_small(shared), "anchor")
                           .groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "spans")
     scratch.drop("anchors")
-    small = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= 2 * 4_000_000
+    small = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= 2 * BROADCAST_ROWS
     found = scratch.write(documents.join(F.broadcast(spans) if small else spans, "doc_id")
                           .mapInArrow(_emit_windows(size), "window long, doc_id long, start int"), "windows")
     index = scratch.write(found.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
@@ -160,6 +160,7 @@ def _drop_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(n) for n in names), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
              pa.array(kept, pa.binary()).cast(pa.string())], [*names, "n_words", "n_removed", "kept"])
+        release_memory()
 
 
 def remove_repeated_passages(documents: DataFrame, scratch: Scratch, size: int = WINDOW) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ballast.session import checkpoint_root
 
-#: Largest number of rows sent to every executor; narrow rows, so some 100 MB at most.
+#: Largest number of rows sent to every executor; narrow rows, so some 250 MB at most.
 BROADCAST_ROWS = 4_000_000
 
 

@@ -1,7 +1,7 @@
 """Vectorised scans of text columns inside Arrow tasks.
 
 A task receives Arrow batches. ``text_slices`` cuts a batch into runs of whole
-texts of about a megabyte, so working arrays stay small whatever the batch
+texts of about half a megabyte, so working arrays stay small whatever the batch
 size; ``Words`` finds the words of such a run and gives each a 64-bit hash.
 Words are runs of bytes other than ASCII white space (0x20, 0x09 to 0x0D),
 which on UTF-8 text equals splitting on the characters. Null texts are empty.
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -75,6 +75,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Give back what earlier Arrow batches used. Workers live on between tasks, and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets) of runs of whole texts with about ``size`` bytes each."""
     body, offsets = text_bytes(column)
@@ -84,6 +89,7 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
         end = min(max(end, row + 1), len(offsets) - 1)
         yield row, body[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+    release_memory()
 
 
 class Words:

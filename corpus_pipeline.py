@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.llm.benchmark_leaks import find_leaks
-from ballast.llm.byte_pairs import BytePairs, decode, encode, load_tokens
+from ballast.llm.byte_pairs import BytePairs, encode_and_decode, load_tokens
 from ballast.llm.quality_rules import judge_documents
 from ballast.llm.repeated_lines import remove_repeated_lines
 from ballast.llm.similar_documents import similar_groups
@@ -55,7 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, warehouse: str) -
 def encode_texts(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
     """Token ids of each text (little-endian unsigned 32-bit), and whether they decode to exactly that text."""
     pairs = BytePairs(load_tokens())
-    coded = decode(encode(docs.select("doc_id", "lang", "source", "text"), pairs), pairs)
+    coded = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), pairs)
     return coded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes_to_text"))
 
