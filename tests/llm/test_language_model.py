@@ -42,6 +42,20 @@ def test_class_probabilities_sum_to_one():
     assert np.allclose(np.exp(own.log_probabilities(rows)).sum(1), 1, atol=1e-5)
 
 
+def test_context_tells_words_of_one_class_apart(spark, scratch):
+    rng = random.Random(3)
+    follows = {"aaa": "kasten", "bbb": "moosten"}  # equal endings, so one class
+    texts = [(i, " ".join(f"{w} {follows[w]}" for w in rng.choices(["aaa", "bbb"], k=20))) for i in range(200)]
+    odd = [(900, "aaa kasten bbb moosten " * 5), (901, "aaa moosten bbb kasten " * 5)]
+    df = spark.createDataFrame(texts + odd, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in model.score_texts(df, df.where("doc_id < 900"), scratch).collect()}
+    assert got[900] > got[901] + 1
+
+
+def test_rows_of_weights_follow_the_vocabulary():
+    assert [model.feature_rows(n) for n in (0, 400_000, 1_000_000, 10**9)] == [1 << 13, 1 << 15, 1 << 16, model.MOST_FEATURES]
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "doc_id long, text string, row int, word int")
     some = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
