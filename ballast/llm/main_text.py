@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import html
 import re
+import warnings
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -197,13 +198,28 @@ def text_by_markup(page: str | None) -> str | None:
                      if m and not any(SIDE_PARTS.search(label) for label in b.around))
 
 
+def text_outside_side_parts(page: str | None) -> str | None:
+    """The text of a page without navigation, advertisements and the like; None if nothing is left."""
+    return "\n".join(b.text for b in page_blocks(page) if not any(SIDE_PARTS.search(label) for label in b.around)) or None
+
+
 def pages_labelled_by_markup(pages: DataFrame, most: int = SAMPLE_PAGES) -> DataFrame:
-    """(html, main_text) of at most ``most`` pages whose tags mark an article, chosen by a hash of the page."""
-    label = F.udf(text_by_markup, "string")
+    """(html, main_text) of at most ``most`` pages whose tags mark an article, chosen by a hash of the page.
+
+    If no page has such a tag, a warning says so, and the text outside side parts counts as main text.
+    """
     pages = pages.where("html is not null").select("html", F.xxhash64("html").alias("order"))
-    last = pages.select("order").distinct().orderBy("order").limit(most).agg(F.max("order")).first()[0]
-    chosen = pages.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"])  # copies count once
-    return chosen.select("html", label("html").alias("main_text")).where("main_text is not null")
+
+    def last(of: DataFrame) -> int | None:
+        return of.select("order").distinct().orderBy("order").limit(most).agg(F.max("order")).first()[0]
+
+    marked, label = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s/>]")), text_by_markup
+    end = last(marked)
+    if end is None and (end := last(pages)) is not None:
+        warnings.warn("no page marks its article; the text outside side parts is learned instead", stacklevel=2)
+        marked, label = pages, text_outside_side_parts
+    chosen = marked.where(F.col("order") <= F.lit(end)).dropDuplicates(["order"])  # copies count once
+    return chosen.select("html", F.udf(label, "string")("html").alias("main_text")).where("main_text is not null")
 
 
 def train_field(labelled: DataFrame) -> BlockField:

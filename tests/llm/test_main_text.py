@@ -1,3 +1,5 @@
+import pytest
+
 from ballast.llm import main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>No text</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -19,6 +21,15 @@ def test_learned_field_finds_the_article(spark):
     assert main_text.extract_main_text(pages.where("false"), field).count() == 0
 
 
+def test_few_marked_pages_among_many_are_all_found(spark):
+    plain = [(f"<body><p>Page {i}.</p></body>",) for i in range(300)]
+    pages = spark.createDataFrame(plain + [(PAGE % (i, i, i),) for i in range(5)], "html string")
+    assert {r.main_text for r in main_text.pages_labelled_by_markup(pages, most=5).collect()} == {TEXT.format(i) for i in range(5)}
+    with pytest.warns(UserWarning, match="no page marks"):
+        labelled = main_text.pages_labelled_by_markup(spark.createDataFrame(plain, "html string"), most=5)
+    assert labelled.count() == 5
+
+
 def test_decoding_finds_the_best_of_all_label_rows():
     field = main_text.BlockField()
     field.weights[:6] = [[0.2, 0.9], [1.5, 0.1], [0.3, 0.4], [0, 2], [1, 1.2], [0.5, 0.2]]
