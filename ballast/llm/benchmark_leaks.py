@@ -7,8 +7,8 @@ rolling hash, and only around a hit does Myers' bit-parallel algorithm compute
 the edit distance between the item and the text there.
 
 A-Z and a-z count as equal, and so does all ASCII white space. Edits are
-counted in bytes of UTF-8. Items of fewer than ``PIECE`` bytes are too short
-to prove a leak and are never reported. Null texts contain nothing.
+counted in bytes of UTF-8. Items of fewer than ``PIECE`` bytes must occur exactly and
+as whole words. Blank items are never reported. Null texts contain nothing.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ FILTER_BITS = 22
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"):ord("Z") + 1] += 32
 _FOLD[SPACE] = 0x20
+_IN_WORD = np.zeros(256, bool)
+_IN_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 
 
 def edit_distance_within(item: bytes, text: bytes) -> int:
@@ -59,6 +61,11 @@ class Pieces:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(i, _FOLD[np.frombuffer(t.encode(), np.uint8)].tobytes()) for i, t in items]
+        self.short: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for i, text in self.items:
+            if len(text) < PIECE and text.strip():
+                self.short[len(text.strip())][text.strip()].append(i)
+        self.short = {size: dict(texts) for size, texts in self.short.items()}
         self.items = [x for x in self.items if len(x[1]) >= PIECE]
         hashes, owners, starts = [], [], []
         for n, (_, text) in enumerate(self.items):
@@ -76,11 +83,33 @@ class Pieces:
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
 
+    def _short_leaks(self, body: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item_id, 0) for every short item that stands in a text as whole words."""
+        inside = _IN_WORD[body]
+        edge = np.ones(len(body) + 1, bool)
+        edge[1:-1] = ~(inside[1:] & inside[:-1])
+        edge[offsets] = True
+        sums, down = prefix_sums(body)
+        for size, texts in self.short.items():
+            at = np.flatnonzero(edge[:-size] & edge[size:])
+            wanted = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, size)
+            hashes = []
+            for text in wanted:
+                own, factor = prefix_sums(text)
+                hashes.append(own[size] * factor[0])
+            at = at[np.isin((sums[at + size] - sums[at]) * down[at], np.array(hashes, np.uint64))]
+            row = np.searchsorted(offsets, at, "right") - 1
+            whole = at + size <= offsets[row + 1]
+            found = {(t, body[i:i + size].tobytes()) for t, i in zip(row[whole].tolist(), at[whole].tolist(), strict=True)}
+            yield from ((t, item, 0) for t, text in found for item in texts.get(text, ()))
+
     def leaks(self, body: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(text, item_id, distance) for every item within its error budget in a text."""
+        body = _FOLD[body]
+        if self.short and len(body):
+            yield from self._short_leaks(body, offsets)
         if len(body) < PIECE or not len(self.hashes):
             return
-        body = _FOLD[body]
         sums, down = prefix_sums(body)
         windows = mix((sums[PIECE:] - sums[:-PIECE]) * down[:len(body) - PIECE + 1])
         at = np.flatnonzero(self.filter[windows >> np.uint64(64 - FILTER_BITS)])

@@ -47,3 +47,10 @@ def test_finds_exactly_the_items_within_the_budget(spark):
     assert len(want) > 20
     assert leaks.find_leaks(docs.where("false"), bench).count() == 0
     assert leaks.find_leaks(docs, bench.where("false")).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "So: Six Times\n7?"), (2, "six times 77"), (3, "six times"), (4, "7"), (5, None), (6, "a 7, b 7")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "six times 7"), (2, " 7 "), (3, "  "), (4, "7")], "item_id long, text string")
+    got = sorted(tuple(r) for r in leaks.find_leaks(docs, bench).collect())
+    assert got == [(1, 1, 0), (1, 2, 0), (1, 4, 0), (4, 2, 0), (4, 4, 0), (6, 2, 0), (6, 4, 0)]
