@@ -24,6 +24,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 NEW_LINE = np.zeros(256, bool)
 NEW_LINE[0x0A] = True
+TERM_BREAKS = np.ones(256, bool)
+TERM_BREAKS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = _SAME.copy()
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -37,7 +39,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64; kept for slices of the usual size."""
-    if len(_powers.get("up", ())) >= n:
+    if "up" in _powers and len(_powers["up"]) >= n:
         return _powers["up"][:n], _powers["down"][:n]
     size = max(n, SLICE_BYTES)
     made = {}
@@ -98,7 +100,8 @@ class Words:
     ``starts`` and ``ends``: byte positions; ``first``: index of each text's
     first word, with the total at the end; ``row``: text of each word;
     ``hashes``: one 64-bit hash per word. ``lower`` folds A-Z before hashing.
-    With ``NEW_LINE`` as separators, the "words" are the lines that aren't empty.
+    With ``NEW_LINE`` as separators, the "words" are the lines that aren't empty;
+    with ``TERM_BREAKS``, runs of ASCII letters, digits and all other characters above ASCII.
     """
 
     def __init__(self, body: np.ndarray, offsets: np.ndarray, lower: bool = False, separators: np.ndarray = SPACE):
