@@ -14,7 +14,9 @@ from ballast.operators import blueprint as B
 from ballast.operators import exports as E
 from ballast.operators import factors as R
 from ballast.operators import portfolio as P
+from ballast.sources.batches import BatchTable
 from ballast.sources.feeds import write_dated, write_table
+from ballast.sources.records import position_records
 from ballast.sources.typed_scan import typed_scan
 
 
@@ -105,6 +107,23 @@ def broker_holdings_import(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.parquet(history)
 
 
+IMPORTED = ("file_id long, record int, portfolio_id long, symbol string, quantity double, price double, asset_class string, "
+            "reason string, raw string, rejected boolean")
+
+
+def broker_file_import(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Import the uploaded broker files that are new since the last run; return the records of all files.
+
+    Positions go to the part of the table under ``rejected=false``. Records and files that don't fit are
+    quarantined under ``rejected=true``, with the reason and their text.
+    """
+    table = BatchTable(spark, os.path.join(output_root(spark), "broker_files", warehouse_key(warehouse)), IMPORTED)
+    files = typed_scan(spark, "broker_files", warehouse).dropDuplicates(["file_id"])
+    new = files.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+    table.append(position_records(new), "rejected")
+    return table.read().select("file_id", "record", "portfolio_id", "rejected", "symbol", "quantity", "price", "asset_class")
+
+
 def investor_blueprint(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write every investor's blueprint for ``as_of`` to the blueprint table, and return what was written."""
     positions = E.exported_positions(typed_scan(spark, "broker_exports", warehouse))
