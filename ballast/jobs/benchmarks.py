@@ -3,12 +3,19 @@ read from a warehouse folder with the declared schemas."""
 
 from __future__ import annotations
 
+import os
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ballast.jobs.common import DEFAULT_AS_OF
+from ballast.jobs.common import DEFAULT_AS_OF, output_root, warehouse_key
+from ballast.operators import as_known as K
+from ballast.operators import calendars as CA
 from ballast.operators import composition as C
 from ballast.operators import performance as PF
 from ballast.operators import quality as Q
+from ballast.sources.batches import BatchTable
 from ballast.sources.schemas import PRIMARY_KEYS
 from ballast.sources.typed_scan import typed_scan
 
@@ -144,3 +151,49 @@ def constituent_turnover(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def price_resend_conflicts(spark: SparkSession, warehouse: str) -> DataFrame:
     return Q.price_resend_conflicts(typed_scan(spark, "prices_snapshots", warehouse))
+
+
+def drawdown_as_known(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every version of the monthly drawdown report, with the loads that changed it."""
+    return K.drawdown_as_known(typed_scan(spark, "benchmark_returns_fx", warehouse))
+
+
+def missing_trading_days(spark: SparkSession, warehouse: str) -> DataFrame:
+    return CA.missing_trading_days(typed_scan(spark, "benchmark_returns", warehouse), typed_scan(spark, "benchmark_master", warehouse))
+
+
+def linked_attribution(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What each sector and each country added to a benchmark's compounded return."""
+    return C.linked_attribution(typed_scan(spark, "benchmark_constituents", warehouse),
+                                typed_scan(spark, "prices_snapshots", warehouse), as_of, 6)
+
+
+SKETCHES = "benchmark_id string, load_month date, sketch binary, rows long, run long"
+OUTLIERS = ("benchmark_id string, trade_date date, load_timestamp timestamp, total_return_usd double, history long, "
+            "q1 double, q3 double, run long")
+
+
+def return_outliers(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Judge the USD returns loaded since the last run, and return the outliers of all runs.
+
+    Kept between runs are a quantile sketch per benchmark and month of loading, and the outliers found. A run
+    reads the newest month again, which may have been incomplete, and what came after it. Its results count
+    once its sketches are written, so a run that stopped before is simply repeated.
+    """
+    folder = os.path.join(output_root(spark), "return_outliers", warehouse_key(warehouse))
+    history, outliers = BatchTable(spark, f"{folder}/sketches", SKETCHES), BatchTable(spark, f"{folder}/outliers", OUTLIERS)
+
+    def newest(table: BatchTable, month: str) -> DataFrame:
+        runs = history.read().groupBy("load_month").agg(F.max("run").alias("run"))
+        return table.read().withColumn("load_month", F.expr(month)).join(F.broadcast(runs), ["load_month", "run"])
+
+    since = history.read().agg(F.max("load_month")).first()[0]
+    loads = typed_scan(spark, "benchmark_returns_fx", warehouse)
+    if since:
+        loads = loads.where(F.col("load_timestamp") >= F.lit(since).cast("timestamp"))
+    run, sketches = F.lit(time.time_ns()).alias("run"), Q.monthly_sketches(loads)
+    earlier = newest(history, "load_month").where(F.col("load_month") < F.lit(since)).select(sketches.columns)
+    outliers.append(Q.return_outliers(loads, earlier.unionByName(sketches)).select("*", run))
+    history.append(sketches.select("*", run))
+    return newest(outliers, "trunc(load_timestamp, 'month')").select(
+        "benchmark_id", "trade_date", "load_timestamp", "total_return_usd", "history", "q1", "q3")

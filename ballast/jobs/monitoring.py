@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.jobs.common import DEFAULT_AS_OF, output_root
+from ballast.operators import allocation as A
 from ballast.operators import feeds as FD
 from ballast.operators import models as M
 from ballast.operators import monitoring as MO
+from ballast.operators import partners as PA
 from ballast.operators import risk as R
 from ballast.operators.factors import return_attribution_factor as return_attribution
 from ballast.sources.feeds import run_path, write_feeds, write_table
@@ -59,6 +61,11 @@ def return_correlation(spark: SparkSession, warehouse: str, as_of: str = DEFAULT
     return R.return_correlation(typed_scan(spark, "daily_returns", warehouse), as_of, 252)
 
 
+def correlation_partners(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Hedges and substitutes: the ten closest benchmarks or tickers of each benchmark and ticker."""
+    return PA.correlation_partners(typed_scan(spark, "daily_returns", warehouse), typed_scan(spark, "prices_snapshots", warehouse), as_of)
+
+
 def return_attribution_factor(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """What the asset-class returns explain of each benchmark's past year."""
     return return_attribution(*_inputs(spark, warehouse), as_of)
@@ -97,6 +104,11 @@ def saa_tilts(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -
     return M.saa_tilts(*_inputs(spark, warehouse), as_of)
 
 
+def saa_allocation(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The best fully invested allocation per risk profile."""
+    return A.saa_allocation(*_inputs(spark, warehouse), as_of)
+
+
 def dashboard_feed(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write one JSON document per feed, and return their table."""
     returns, universe = _inputs(spark, warehouse)

@@ -24,6 +24,7 @@ from ballast.sources.paths import path_exists
 from ballast.sources.schemas import TABLE_SCHEMAS
 from ballast.sources.typed_scan import table_path, typed_scan
 from ballast.streaming import monitors as S
+from ballast.streaming import silence
 
 
 def daily_cross_asset_monitoring(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -111,3 +112,13 @@ def streaming_coverage_monitor(spark: SparkSession, warehouse: str) -> DataFrame
     returns = S.read_stream(spark, _table_glob(warehouse, "daily_returns"), "daily_returns")
     S.start_coverage_monitor(returns, universe, state, os.path.join(folder, "checkpoint")).awaitTermination()
     return S.coverage_state(spark, universe, state)
+
+
+def silence_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Take in the USD loads that are new since the last run; return all alerts for benchmarks that stopped delivering."""
+    folder = _stream_folder(spark, "silence", warehouse)
+    state = os.path.join(folder, "state")
+    loads = S.read_stream(spark, _table_glob(warehouse, "benchmark_returns_fx"), "benchmark_returns_fx")
+    silence.start_silence_monitor(loads, typed_scan(spark, "universe", warehouse), state,
+                                  os.path.join(folder, "checkpoint")).awaitTermination()
+    return silence.silence_alerts(spark, state)

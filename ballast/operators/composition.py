@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballast.functions.columns import as_date
+from ballast.functions.columns import as_date, compound
 from ballast.operators.joins import interval_join
-from ballast.operators.performance import ticker_daily_returns
+from ballast.operators.performance import returns_between
 
 RATIOS = ("pe_ratio", "pb_ratio", "dividend_yield", "revenue_growth")
 WEIGHTED = ("weighted_pe", "weighted_pb", "weighted_dividend_yield", "weighted_revenue_growth")
@@ -230,25 +230,56 @@ def attribution_fact(returns_fx: DataFrame, constituents: DataFrame, fundamental
                     "total_return_usd", "pe_ratio", "revenue_growth", "sector", "country"))
 
 
+def member_returns(constituents: DataFrame, prices: DataFrame, as_of, months: int = 6) -> DataFrame:
+    """Weight and own price return of each benchmark member and day in ``[as_of − months, as_of]``.
+
+    Membership is half-open, so a rebalance day uses the new snapshot only.
+    """
+    end = as_date(as_of)
+    start = F.add_months(end, -months)
+    rets = returns_between(prices, start, end).select("ticker", "trade_date", "daily_return")
+    members = constituents.select("benchmark_id", "ticker", "weight", "sector", "country", "as_of_date", "next_rebalance_date")
+    return interval_join(rets, members, ["ticker"], "trade_date", "as_of_date",
+                         "next_rebalance_date", end_inclusive=False, lower=start, upper=end)
+
+
 def return_attribution(constituents: DataFrame, prices: DataFrame, as_of, by: str,
                        months: int = 6) -> DataFrame:
     """Daily Σ weight × own price return per benchmark and ``by`` (sector or
     country) over ``[as_of − months, as_of]``.
 
-    Membership is half-open, so a rebalance day uses the new snapshot only.
     NULL ``by`` values form their own group; NULL weights add nothing.
     """
     if by not in ("sector", "country"):
         raise ValueError("by must be 'sector' or 'country'")
-    end = as_date(as_of)
-    start = F.add_months(end, -months)
-    rets = (ticker_daily_returns(prices.where(F.col("trade_date") <= end))
-            .where(F.col("trade_date") >= start)
-            .select("ticker", "trade_date", "daily_return"))
-    members = constituents.select("benchmark_id", "ticker", "weight", by, "as_of_date",
-                                  "next_rebalance_date")
-    matched = interval_join(rets, members, ["ticker"], "trade_date", "as_of_date",
-                            "next_rebalance_date", end_inclusive=False, lower=start, upper=end)
-    return (matched.groupBy("benchmark_id", "trade_date", by)
+    return (member_returns(constituents, prices, as_of, months).groupBy("benchmark_id", "trade_date", by)
             .agg(F.sum(F.col("weight") * F.col("daily_return")).alias("contribution"),
                  F.count(F.lit(1)).alias("members")))
+
+
+def _linking(x: Column) -> Column:
+    """ln(1 + x) / x, which is 1 at 0."""
+    return F.when(x == 0, 1.0).otherwise(F.log1p(x) / x)
+
+
+def linked_attribution(constituents: DataFrame, prices: DataFrame, as_of, months: int = 6) -> DataFrame:
+    """Each benchmark's compounded return over the period, split by sector and by country.
+
+    Daily contributions add up within a day, but not over days that compound. Each
+    day's are therefore scaled by a logarithmic coefficient, after which those of
+    a dimension sum to the total. A day that loses everything has no logarithm: the
+    contributions of its benchmark are NULL.
+    """
+    daily = (member_returns(constituents, prices, as_of, months).groupBy("benchmark_id", "trade_date", "sector", "country")
+             .agg(F.coalesce(F.sum(F.col("weight") * F.col("daily_return")), F.lit(0.0)).alias("part")))
+    in_day = Window.partitionBy("benchmark_id", "trade_date")
+    scaled = (daily.withColumn("day", F.sum("part").over(in_day))
+              .withColumn("scaled", F.col("part") * F.when(F.col("day") > -1, _linking(F.col("day")))))
+    totals = (scaled.groupBy("benchmark_id", "trade_date").agg(F.first("day").alias("day"))
+              .groupBy("benchmark_id").agg(compound(F.col("day")).alias("total"), F.min("day").alias("worst")))
+    dimensions = F.explode(F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(d).alias("name")) for d in ("sector", "country"))))
+    by_name = (scaled.groupBy("benchmark_id", "sector", "country").agg(F.sum("scaled").alias("scaled"))
+               .select("benchmark_id", dimensions.alias("d"), "scaled").groupBy("benchmark_id", "d.dimension", "d.name").agg(F.sum("scaled").alias("scaled")))
+    whole = F.when(F.col("worst") > -1, F.col("scaled") / _linking(F.col("total")))
+    return (by_name.join(totals, "benchmark_id")
+            .select("benchmark_id", "dimension", "name", F.round(whole, 8).alias("contribution"), F.round("total", 8).alias("total_return")))

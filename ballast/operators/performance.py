@@ -178,6 +178,24 @@ def ticker_daily_returns(prices: DataFrame) -> DataFrame:
                     (F.col("adjusted_close") / F.col("_prev_close") - 1).alias("daily_return")))
 
 
+def returns_between(prices: DataFrame, start: Column, end: Column) -> DataFrame:
+    """``ticker_daily_returns`` for the days from ``start`` to ``end``, without shuffling the prices before them.
+
+    The first return needs one earlier price. The newest earlier row of each ticker gives it, and is found
+    before the shuffle. Only tickers whose newest earlier price isn't usable have their whole history searched.
+    """
+    earlier = prices.where(F.col("trade_date") < start)
+    newest = (earlier.groupBy("ticker").agg(F.max(F.struct("trade_date", "vendor_batch_id", "adjusted_close")).alias("last"))
+              .select("ticker", "last.*"))
+    usable = F.coalesce(F.col("adjusted_close") > 0, F.lit(False))
+    searched = clean_prices(earlier.join(newest.where(~usable).select("ticker"), "ticker", "left_semi"))
+    older = searched.groupBy("ticker").agg(F.max(F.struct("trade_date", "adjusted_close")).alias("last")).select("ticker", "last.*")
+    columns = ["ticker", "trade_date", "vendor_batch_id", "adjusted_close"]
+    needed = (prices.where(F.col("trade_date").between(start, end)).select(columns).unionByName(newest.where(usable).select(columns))
+              .unionByName(older.withColumn("vendor_batch_id", F.lit(None).cast("string")).select(columns)))
+    return ticker_daily_returns(needed).where(F.col("trade_date") >= start)
+
+
 def price_vs_sma(prices: DataFrame, as_of, n: int = 50) -> DataFrame:
     """Latest clean adjusted close up to ``as_of`` against the mean of the
     latest ``n`` closes; both NULL with fewer than ``n`` rows.

@@ -122,3 +122,33 @@ def price_resend_conflicts(prices: DataFrame) -> DataFrame:
                                       | ((F.col("_valued") > 0) & (F.col("_valued") < F.col("rows"))))
     return agg.where(conflict).select("ticker", "trade_date", "rows", "batches", "min_close",
                                       "max_close", "kept_batch")
+
+
+#: Rows that a history needs before anything is judged by it.
+LEAST_HISTORY = 252
+#: Size of the quantile sketches; their ranks are off by some 0.3% at most.
+SKETCH_SIZE = 1024
+
+
+def monthly_sketches(returns_fx: DataFrame) -> DataFrame:
+    """(benchmark_id, load_month, sketch, rows): a quantile sketch of all returns that a month's loads delivered."""
+    return (returns_fx.where("total_return_usd is not null")
+            .groupBy("benchmark_id", F.trunc("load_timestamp", "month").alias("load_month"))
+            .agg(F.kll_sketch_agg_double("total_return_usd", SKETCH_SIZE).alias("sketch"), F.count(F.lit(1)).alias("rows")))
+
+
+def return_outliers(loads: DataFrame, sketches: DataFrame, fences: float = 3.0) -> DataFrame:
+    """Rows of ``loads`` far outside the quartiles of what was loaded for their benchmark in earlier months.
+
+    ``sketches`` are the monthly ones of the loads and of all earlier months, so no earlier row is read.
+    Benchmarks with less than a year of history aren't judged.
+    """
+    before = Window.partitionBy("benchmark_id").orderBy("load_month").rowsBetween(Window.unboundedPreceding, -1)
+    merged = (sketches.withColumn("history", F.sum("rows").over(before)).withColumn("past", F.kll_merge_agg_double("sketch", SKETCH_SIZE).over(before))
+              .where(F.col("history") >= LEAST_HISTORY))
+    quartile = lambda rank: F.kll_sketch_get_quantile_double("past", F.lit(rank))
+    judged = merged.select("benchmark_id", "load_month", "history", quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+    margin, r = fences * (F.col("q3") - F.col("q1")), F.col("total_return_usd")
+    return (loads.withColumn("load_month", F.trunc("load_timestamp", "month")).join(judged, ["benchmark_id", "load_month"])
+            .where((r < F.col("q1") - margin) | (r > F.col("q3") + margin))
+            .select("benchmark_id", "trade_date", "load_timestamp", "total_return_usd", "history", "q1", "q3"))

@@ -60,7 +60,7 @@ def read_state(spark: SparkSession, state_path: str, schema: str) -> DataFrame:
     return slots[-1][2] if slots else spark.createDataFrame([], schema)
 
 
-def _state_writer(state_path: str, schema: str, fold: Callable[[DataFrame], DataFrame]):
+def state_writer(state_path: str, schema: str, fold: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = [s for s in _slots(spark, state_path, schema) if s[0] < batch_id]
@@ -69,7 +69,7 @@ def _state_writer(state_path: str, schema: str, fold: Callable[[DataFrame], Data
     return write
 
 
-def _run(query_df: DataFrame, output_mode: str, writer_of_batches: Callable[[DataFrame, int], None],
+def run_stream(query_df: DataFrame, output_mode: str, writer_of_batches: Callable[[DataFrame, int], None],
          checkpoint_location: str, available_now: bool) -> StreamingQuery:
     writer = (query_df.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint_location)
@@ -88,7 +88,7 @@ def freshness_updates(loads: DataFrame) -> DataFrame:
 def start_freshness_monitor(loads: DataFrame, state_path: str, checkpoint_location: str,
                             available_now: bool = True) -> StreamingQuery:
     """Start tracking freshness of a stream of USD return loads."""
-    return _run(freshness_updates(loads), "update", _state_writer(state_path, FRESHNESS, newest_counts),
+    return run_stream(freshness_updates(loads), "update", state_writer(state_path, FRESHNESS, newest_counts),
                 checkpoint_location, available_now)
 
 
@@ -114,7 +114,7 @@ def seen_listings(returns: DataFrame, universe: DataFrame) -> DataFrame:
 def start_coverage_monitor(returns: DataFrame, universe: DataFrame, state_path: str,
                            checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
     """Start maintaining which listed benchmarks have delivered returns."""
-    return _run(seen_listings(returns, universe), "append", _state_writer(state_path, LISTINGS, DataFrame.distinct),
+    return run_stream(seen_listings(returns, universe), "append", state_writer(state_path, LISTINGS, DataFrame.distinct),
                 checkpoint_location, available_now)
 
 

@@ -23,7 +23,7 @@ QUERIES = {
 
 
 def test_every_query_with_sql_is_covered():
-    assert len(QUERIES) >= 58
+    assert len(QUERIES) >= 61
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
