@@ -5,15 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballast.jobs.common import DEFAULT_AS_OF, output_root
+from ballast.jobs.common import DEFAULT_AS_OF, new_run
 from ballast.operators import allocation as A
 from ballast.operators import feeds as FD
 from ballast.operators import models as M
 from ballast.operators import monitoring as MO
 from ballast.operators import partners as PA
 from ballast.operators import risk as R
+from ballast.operators.performance import drawdown_summary
 from ballast.operators.factors import return_attribution_factor as return_attribution
-from ballast.sources.feeds import run_path, write_feeds, write_table
+from ballast.sources.feeds import run_path, write_csv_feed, write_feeds, write_table
 from ballast.sources.typed_scan import typed_scan
 
 
@@ -112,8 +113,22 @@ def saa_allocation(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_
 def dashboard_feed(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write one JSON document per feed, and return their table."""
     returns, universe = _inputs(spark, warehouse)
-    path = run_path(output_root(spark), "dashboard_feed", as_of, "documents")
-    write_table(FD.dashboard_feed(MO.universe_coverage(returns, universe, as_of)), f"{path}_table")
-    feeds = spark.read.parquet(f"{path}_table")
-    write_feeds(feeds, path)
-    return feeds
+    with new_run(spark, warehouse, "dashboard_feed", as_of) as folder:
+        table = run_path(folder, "dashboard_feed", as_of, "documents_table")
+        write_table(FD.dashboard_feed(MO.universe_coverage(returns, universe, as_of)), table)
+        write_feeds(spark.read.parquet(table), run_path(folder, "dashboard_feed", as_of, "documents"))
+    return spark.read.parquet(table)
+
+
+def dashboard_csv_feeds(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write the table behind each dashboard feed as one CSV file; return each file's header and number of records."""
+    tables = {
+        "cross_asset_heatmap": cross_asset_heatmap(spark, warehouse, as_of),
+        "risk_factors_summary": risk_factors_summary(spark, warehouse, as_of),
+        "factor_timing_grid": factor_timing_grid(spark, warehouse, as_of),
+        "drawdown_summary": drawdown_summary(typed_scan(spark, "benchmark_returns_fx", warehouse)),
+        "saa_proposals": saa_tilts(spark, warehouse, as_of),
+    }
+    with new_run(spark, warehouse, "dashboard_csv_feeds", as_of) as folder:
+        written = [write_csv_feed(table, run_path(folder, "dashboard_csv_feeds", as_of, "files"), name) for name, table in tables.items()]
+    return spark.createDataFrame(written, "name string, header string, records long")

@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.functions.columns import as_date
-from ballast.jobs.common import DEFAULT_AS_OF, output_root, warehouse_key
+from ballast.jobs.common import DEFAULT_AS_OF, new_run, output_root, warehouse_key
 from ballast.operators import blueprint as B
 from ballast.operators import exports as E
 from ballast.operators import factors as R
@@ -24,11 +24,11 @@ def _holdings(spark: SparkSession, warehouse: str) -> DataFrame:
     return typed_scan(spark, "holdings", warehouse)
 
 
-def _dated(spark: SparkSession, df: DataFrame, table: str, as_of: str) -> DataFrame:
-    """Replace one date of an output table and read it back."""
-    path = os.path.join(output_root(spark), table)
-    write_dated(df, path, as_of)
-    written = spark.read.parquet(os.path.join(path, f"as_of={as_of}"))
+def _dated(spark: SparkSession, warehouse: str, df: DataFrame, table: str, as_of: str) -> DataFrame:
+    """Write one date of an output table in a new run, and read it back."""
+    with new_run(spark, warehouse, table, as_of) as folder:
+        write_dated(df, os.path.join(folder, table), as_of)
+    written = spark.read.parquet(os.path.join(folder, table, f"as_of={as_of}"))
     return written.withColumn("as_of", as_date(as_of)).select(df.columns)
 
 
@@ -76,7 +76,7 @@ def action_plan(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def portfolio_snapshot(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write the snapshot of ``as_of`` to the snapshot table, and return what was written."""
-    return _dated(spark, P.portfolio_snapshot(_holdings(spark, warehouse), as_of), "portfolio_snapshot", as_of)
+    return _dated(spark, warehouse, P.portfolio_snapshot(_holdings(spark, warehouse), as_of), "portfolio_snapshot", as_of)
 
 
 def portfolio_factor_exposure(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -128,7 +128,7 @@ def investor_blueprint(spark: SparkSession, warehouse: str, as_of: str = DEFAULT
     """Write every investor's blueprint for ``as_of`` to the blueprint table, and return what was written."""
     positions = E.exported_positions(typed_scan(spark, "broker_exports", warehouse))
     blueprint = B.investor_blueprint(B.holdings_on(positions, as_of), typed_scan(spark, "investor_plans", warehouse), as_of)
-    return _dated(spark, blueprint, "investor_blueprint", as_of)
+    return _dated(spark, warehouse, blueprint, "investor_blueprint", as_of)
 
 
 def portfolio_pnl_history(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -2,8 +2,8 @@
 folder, writes its outputs under the session's output folder and returns its
 summary table.
 
-The output folder is ``ballast.output.dir`` when set on the session, else
-``<spark.checkpoint.dir>/outputs`` (see ``ballast.session.checkpoint_root``).
+Each run writes to a folder of its own, which ``ballast.jobs.common.latest_run`` finds. They lie under
+``ballast.output.dir`` when that is set on the session, else under ``<spark.checkpoint.dir>/outputs``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.jobs.common import DEFAULT_AS_OF, output_root, warehouse_key
+from ballast.jobs.common import DEFAULT_AS_OF, new_run, output_root, warehouse_key
 from ballast.operators.performance import returns_fx_build as build_usd_rows
 from ballast.plans import runs as plans
 from ballast.session import checkpoint_root
@@ -28,9 +28,9 @@ from ballast.streaming import silence
 
 
 def daily_cross_asset_monitoring(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return plans.daily_cross_asset_monitoring(
-        spark, typed_scan(spark, "daily_returns", warehouse), typed_scan(spark, "universe", warehouse),
-        as_of, output_root(spark), 0.8)
+    with new_run(spark, warehouse, "daily_cross_asset_monitoring", as_of) as folder:
+        return plans.daily_cross_asset_monitoring(
+            spark, typed_scan(spark, "daily_returns", warehouse), typed_scan(spark, "universe", warehouse), as_of, folder, 0.8)
 
 
 def weekly_factor_review(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -39,37 +39,36 @@ def weekly_factor_review(spark: SparkSession, warehouse: str, as_of: str = DEFAU
         returns_fx = typed_scan(spark, "benchmark_returns_fx", warehouse)
     else:
         returns_fx = spark.createDataFrame([], TABLE_SCHEMAS["benchmark_returns_fx"])
-    return plans.weekly_factor_review(
-        spark, typed_scan(spark, "daily_returns", warehouse), typed_scan(spark, "universe", warehouse),
-        returns_fx, as_of, output_root(spark))
+    with new_run(spark, warehouse, "weekly_factor_review", as_of) as folder:
+        return plans.weekly_factor_review(
+            spark, typed_scan(spark, "daily_returns", warehouse), typed_scan(spark, "universe", warehouse), returns_fx, as_of, folder)
 
 
 def monthly_saa_review(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return plans.monthly_saa_review(
-        spark, typed_scan(spark, "daily_returns", warehouse), typed_scan(spark, "universe", warehouse),
-        as_of, output_root(spark))
+    with new_run(spark, warehouse, "monthly_saa_review", as_of) as folder:
+        return plans.monthly_saa_review(
+            spark, typed_scan(spark, "daily_returns", warehouse), typed_scan(spark, "universe", warehouse), as_of, folder)
 
 
 def benchmark_analytics_library(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    t = {name: typed_scan(spark, name, warehouse) for name in (
-        "benchmark_master", "benchmark_returns", "benchmark_returns_fx", "benchmark_constituents",
-        "constituent_fundamentals")}
-    return plans.benchmark_analytics_library(
-        spark, t["benchmark_master"], t["benchmark_returns"], t["benchmark_returns_fx"],
-        t["benchmark_constituents"], t["constituent_fundamentals"], as_of, output_root(spark))
+    tables = [typed_scan(spark, name, warehouse) for name in (
+        "benchmark_master", "benchmark_returns", "benchmark_returns_fx", "benchmark_constituents", "constituent_fundamentals")]
+    with new_run(spark, warehouse, "benchmark_analytics_library", as_of) as folder:
+        return plans.benchmark_analytics_library(spark, *tables, as_of, folder)
 
 
 def portfolio_review(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return plans.portfolio_review(spark, typed_scan(spark, "holdings", warehouse), as_of,
-                                  output_root(spark))
+    with new_run(spark, warehouse, "portfolio_review", as_of) as folder:
+        return plans.portfolio_review(spark, typed_scan(spark, "holdings", warehouse), as_of, folder)
 
 
 def returns_fx_build(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Fill (replace) the stored USD return table from the raw returns, every
+    """Fill the stored USD return table anew from the raw returns, every
     row stamped with this run's load time; returns the written table."""
-    stamp = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
-    path = os.path.join(output_root(spark), "benchmark_returns_fx")
-    write_table(build_usd_rows(typed_scan(spark, "benchmark_returns", warehouse), stamp), path)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    with new_run(spark, warehouse, "returns_fx_build", now.date()) as folder:
+        path = os.path.join(folder, "benchmark_returns_fx")
+        write_table(build_usd_rows(typed_scan(spark, "benchmark_returns", warehouse), F.lit(now).cast("timestamp")), path)
     return spark.read.parquet(path)
 
 

@@ -17,6 +17,23 @@ def write_feeds(feeds: DataFrame, path: str) -> None:
      .partitionBy("name").text(path))
 
 
+def write_csv_feed(table: DataFrame, path: str, name: str) -> tuple[str, str, int]:
+    """Write ``table`` as the single file ``<path>/<name>.csv``; returns its name, header line and number of records.
+
+    Fields are quoted where they must be. NULL is an empty field and empty text a quoted one, so the file
+    reads back as the same rows. Feeds are dashboard tables, which fit one file.
+    """
+    spark, folder, file = table.sparkSession, os.path.join(path, f"_{name}"), os.path.join(path, f"{name}.csv")
+    options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    table.coalesce(1).write.options(**options, emptyValue='""').csv(folder)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    (part,) = files.globStatus(hadoop.Path(folder, "part-*"))
+    files.rename(part.getPath(), hadoop.Path(file))
+    files.delete(hadoop.Path(folder), True)
+    return name, ",".join(table.columns), spark.read.options(**options, multiLine="true").csv(file).count()
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what was there."""
     df.write.mode("overwrite").parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
 import os
@@ -10,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballast.jobs import monitoring, portfolio, runs
-from ballast.jobs.common import warehouse_key
+from ballast.jobs.common import latest_run, warehouse_key
 from ballast.operators import monitoring as MO
 from ballast.operators import performance as PF
 from ballast.plans import runs as plans
 from ballast.session import checkpoint_root
+from ballast.sources.feeds import write_csv_feed
 from ballast.sources.latest_table import LatestLoadTable
 from ballast.sources.typed_scan import typed_scan
 from tests.support import warehouse
@@ -92,11 +94,11 @@ def test_monitors_go_on_where_the_last_run_stopped(spark, outputs, tmp_path):
 def test_snapshot_and_feeds_are_written(spark, outputs):
     wh = warehouse("sf0.001")
     snapshot = portfolio.portfolio_snapshot(spark, wh, "2026-06-30")
-    table = spark.read.parquet(os.path.join(outputs, "portfolio_snapshot"))
+    table = spark.read.parquet(os.path.join(latest_run(spark, wh, "portfolio_snapshot"), "portfolio_snapshot"))
     assert snapshot.count() == table.count() > 0
     assert [tuple(r) for r in table.select("as_of").distinct().collect()] == [(dt.date(2026, 6, 30),)]
     feeds = {r["name"]: r["payload"] for r in monitoring.dashboard_feed(spark, wh).collect()}
-    written = spark.read.text(os.path.join(outputs, "dashboard_feed", "as_of=2026-06-30", "documents"))
+    written = spark.read.text(os.path.join(latest_run(spark, wh, "dashboard_feed"), "dashboard_feed", "as_of=2026-06-30", "documents"))
     assert {r["name"]: r["value"] for r in written.collect()} == feeds
     assert len(feeds) == 5 and all(json.loads(p) for p in feeds.values())
 
@@ -109,11 +111,48 @@ def test_a_rerun_without_rows_replaces_what_was_there(spark, outputs, tmp_path):
     folder = str(tmp_path / "wh")
     for table in ("daily_returns", "universe"):
         typed_scan(spark, table, warehouse("sf0.001")).write.parquet(os.path.join(folder, f"{table}.parquet"))
-    drawdowns = os.path.join(outputs, "weekly_factor_review", "as_of=2026-06-30", "drawdown_summary")
-    runs.weekly_factor_review(spark, warehouse("sf0.001"))
-    assert spark.read.parquet(drawdowns).count() > 0
-    runs.weekly_factor_review(spark, folder)
-    assert spark.read.parquet(drawdowns).count() == 0
+    for location, some in ((warehouse("sf0.001"), True), (folder, False)):
+        runs.weekly_factor_review(spark, location)
+        written = os.path.join(latest_run(spark, location, "weekly_factor_review"), "weekly_factor_review")
+        assert (spark.read.parquet(os.path.join(written, "as_of=2026-06-30", "drawdown_summary")).count() > 0) == some
+
+
+def test_results_of_warehouses_and_runs_stay_readable_side_by_side(spark, outputs, tmp_path):
+    where = [str(tmp_path / name) for name in ("one", "two")]
+    holdings = typed_scan(spark, "holdings", warehouse("sf0.001"))
+    holdings.where("portfolio_id % 2 = 0").write.parquet(f"{where[0]}/holdings.parquet")
+    holdings.where("portfolio_id % 2 = 1").write.parquet(f"{where[1]}/holdings.parquet")
+    assert latest_run(spark, where[0], "portfolio_snapshot") is None
+    results = [portfolio.portfolio_snapshot(spark, location) for location in (*where, where[0])]
+    reviews = [runs.portfolio_review(spark, location) for location in where]
+    ids = [sorted(r["portfolio_id"] for r in df.select("portfolio_id").collect()) for df in (*results, *reviews)]
+    assert ids[0] == ids[2] == ids[3] and ids[1] == ids[4] and ids[0] and ids[1] and not set(ids[0]) & set(ids[1])
+    assert latest_run(spark, where[0], "portfolio_snapshot") in results[2].inputFiles()[0]
+    assert latest_run(spark, where[0], "portfolio_snapshot", "2020-01-01") is None
+
+
+def test_csv_feeds_read_back_as_their_tables(spark, outputs):
+    wh, got = warehouse("sf0.01"), {}
+    feeds = {r["name"]: r for r in monitoring.dashboard_csv_feeds(spark, wh).collect()}
+    folder = os.path.join(latest_run(spark, wh, "dashboard_csv_feeds").removeprefix("file:"), "dashboard_csv_feeds", "as_of=2026-06-30", "files")
+    assert sorted(f for f in os.listdir(folder) if f[0] != ".") == sorted(f"{name}.csv" for name in feeds) and len(feeds) == 5
+    for name, query in {"saa_proposals": monitoring.saa_tilts, "cross_asset_heatmap": monitoring.cross_asset_heatmap}.items():
+        with open(os.path.join(folder, f"{name}.csv"), newline="") as file:
+            header, *records = csv.reader(file)
+        table = query(spark, wh)
+        assert ",".join(header) == feeds[name]["header"] and header == table.columns and len(records) == feeds[name]["records"]
+        got[name] = sorted(tuple(None if v == "" else float(v) if t == "double" else v for v, (_, t) in zip(r, table.dtypes)) for r in records)
+        assert got[name] == sorted(tuple(str(v) if isinstance(v, dt.date) else v for v in r) for r in table.collect())
+
+
+def test_csv_feed_with_text_of_every_kind(spark, tmp_path):
+    rows = [('a,"b"', 0.1 + 0.2), ("x\ny ", None), (None, 1e-9), ("", -2.0)]
+    name, header, records = write_csv_feed(spark.createDataFrame(rows, "note string, value double"), str(tmp_path), "notes")
+    assert (name, header, records) == ("notes", "note,value", 4)
+    with open(tmp_path / "notes.csv", newline="") as file:
+        assert sorted((r["note"], r["value"] and float(r["value"])) for r in csv.DictReader(file)) == sorted(
+            (note or "", "" if value is None else value) for note, value in rows)
+    assert write_csv_feed(spark.createDataFrame([], "note string, value double"), str(tmp_path), "none") == ("none", "note,value", 0)
 
 
 def test_broker_exports_become_one_holdings_history(spark, outputs, tmp_path):
