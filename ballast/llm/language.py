@@ -176,11 +176,12 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_network(labelled: DataFrame, per_language: int = SAMPLE_TEXTS) -> LanguageNetwork | None:
     """Train on (doc_id, text, lang): evenly spread pieces of ``per_language`` texts of each language; None without any."""
-    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_language).select("doc_id"))
-    table = labelled.join(F.broadcast(chosen), "doc_id").mapInArrow(_cut_pieces, "lang string, piece binary").toArrow()
+    labelled = (labelled.select("doc_id", "text", "lang", F.xxhash64("doc_id", "text", "lang").alias("row_key"))
+                .where("lang is not null and text is not null"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "row_key")
+    chosen = (labelled.select("doc_id", "lang", "row_key").distinct().withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= per_language).select("row_key"))
+    table = labelled.join(F.broadcast(chosen), "row_key", "left_semi").dropDuplicates(["row_key"]).mapInArrow(_cut_pieces, "lang string, piece binary").toArrow()
     if not len(table):
         return None
     table = table.sort_by([("lang", "ascending"), ("piece", "ascending")])

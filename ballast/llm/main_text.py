@@ -21,6 +21,7 @@ import html
 import re
 import warnings
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,11 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Quotes delimit a value only after an equals sign. A tag that never ends takes the rest of the page, so no place
+# is looked at again and again.
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|template|noscript|svg|title|textarea|select|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?][^>]*+>", re.IGNORECASE | re.DOTALL)
+    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+)|[^=>])*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]+)", re.IGNORECASE)
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -50,12 +53,25 @@ FEATURES = 1 << 13
 SAMPLE_PAGES = 400
 
 
+class Around:
+    """An open tag and what is known of all tags around it. Blocks share it, however deep they lie."""
+
+    __slots__ = ("article", "label", "name", "names", "side")
+
+    def __init__(self, name: str, label: str, outer: Around | None):
+        self.name, self.label = name, label
+        names = frozenset(label.split())
+        self.names = names if outer is None else outer.names if names <= outer.names else outer.names | names
+        self.article = name in ("article", "main") or (outer is not None and outer.article)
+        self.side = bool(SIDE_PARTS.search(label)) or (outer is not None and outer.side)
+
+
 class Block:
-    """One leaf block: its text, and the names of the tags around it with their classes, outermost first."""
+    """One leaf block: its text, how much of it is linked, and the innermost tag around it."""
 
     __slots__ = ("around", "linked", "text")
 
-    def __init__(self, text: str, linked: int, around: tuple[str, ...]):
+    def __init__(self, text: str, linked: int, around: Around | None):
         self.text, self.linked, self.around = text, linked, around
 
 
@@ -63,7 +79,8 @@ def page_blocks(page: str | None) -> list[Block]:
     """The blocks of a page that have text, in page order."""
     page = page or ""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, str]] = []
+    open_tags: list[Around] = []
+    open_names: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = 0
 
@@ -72,14 +89,14 @@ def page_blocks(page: str | None) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append(Block(text, linked, tuple(label for name, label in open_tags)))
+                blocks.append(Block(text, linked, open_tags[-1] if open_tags else None))
             parts.clear()
         linked = 0
 
     for tag in TAG.finditer(page):
         if tag.start() > at:
             parts.append(page[at:tag.start()])
-            if any(name == "a" for name, _ in open_tags[-3:]):
+            if any(outer.name == "a" for outer in open_tags[-3:]):
                 linked += tag.start() - at
         at = tag.end()
         name = (tag["name"] or "").lower()
@@ -89,16 +106,18 @@ def page_blocks(page: str | None) -> list[Block]:
             close()
         if not name or name in VOID_TAGS:
             continue
-        if tag["end"] or name in CLOSED_BY_SIBLING:
+        if open_names[name] and (tag["end"] or name in CLOSED_BY_SIBLING):
             for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == name:
+                if open_tags[i].name == name:
+                    open_names.subtract(outer.name for outer in open_tags[i:])
                     del open_tags[i:]
                     break
-                if not tag["end"] and open_tags[i][0] in BLOCK_TAGS:
+                if not tag["end"] and open_tags[i].name in BLOCK_TAGS:
                     break
         if not tag["end"]:
             named = NAMES.findall(tag["attributes"]) if "=" in tag["attributes"] else ()
-            open_tags.append((name, " ".join([name, *named]).lower()))
+            open_tags.append(Around(name, " ".join([name, *named]).lower(), open_tags[-1] if open_tags else None))
+            open_names[name] += 1
     parts.append(page[at:])
     close()
     return blocks
@@ -115,9 +134,9 @@ def block_features(blocks: list[Block]) -> list[list[int]]:
     for i, block in enumerate(blocks):
         text, size = block.text, len(block.text)
         marks = sum(map(text.count, ".,;:!?"))
-        names = {w for label in block.around for w in label.split()}
+        names = block.around.names if block.around else ()
         out.append([_slot(f) for f in (
-            "any", *(f"in {w}" for w in names), f"own {block.around[-1] if block.around else ''}",
+            "any", *(f"in {w}" for w in names), f"own {block.around.label if block.around else ''}",
             f"size {size.bit_length()}", f"marks {marks.bit_length()}", f"links {4 * block.linked // max(size, 1)}",
             f"ends {text[-1] if text[-1] in '.,;:!?' else ''}", f"copyright {'©' in text}",
             f"first {i == 0}", f"last {i == len(blocks) - 1}")])
@@ -191,16 +210,13 @@ class BlockField:
 def text_by_markup(page: str | None) -> str | None:
     """The text that a page's own tags mark as its article; None if they mark none."""
     blocks = page_blocks(page)
-    marked = [any(label.split()[0] in ("article", "main") for label in b.around) for b in blocks]
-    if not any(marked):
-        return None
-    return "\n".join(b.text for b, m in zip(blocks, marked, strict=True)
-                     if m and not any(SIDE_PARTS.search(label) for label in b.around))
+    marked = [b for b in blocks if b.around and b.around.article]
+    return "\n".join(b.text for b in marked if not b.around.side) if marked else None
 
 
 def text_outside_side_parts(page: str | None) -> str | None:
     """The text of a page without navigation, advertisements and the like; None if nothing is left."""
-    return "\n".join(b.text for b in page_blocks(page) if not any(SIDE_PARTS.search(label) for label in b.around)) or None
+    return "\n".join(b.text for b in page_blocks(page) if not (b.around and b.around.side)) or None
 
 
 def pages_labelled_by_markup(pages: DataFrame, most: int = SAMPLE_PAGES) -> DataFrame:

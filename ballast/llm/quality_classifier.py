@@ -146,9 +146,13 @@ def learn_labels(documents: DataFrame) -> WeakLabels:
 
 
 def train_scorer(documents: DataFrame, labels: WeakLabels, most: int = SAMPLE_TEXTS, rounds: int = 200) -> np.ndarray:
-    """Weights of a logistic scorer, fitted to the labels' probabilities on ``most`` documents chosen by a hash."""
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    table = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    """Weights of a logistic scorer, fitted to the labels' probabilities on ``most`` documents chosen by a hash.
+
+    Copies with one ``doc_id`` count once.
+    """
+    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    chosen = keyed.select("doc_id", "row_key").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "row_key").limit(most)
+    table = (keyed.join(F.broadcast(chosen.select("row_key")), "row_key", "left_semi").dropDuplicates(["row_key"])
              .mapInArrow(_examples, "pattern long, slots array<long>, shares array<float>, rules array<long>").toArrow().combine_chunks())
     weights, squares = np.zeros(FEATURES), np.full(FEATURES, 1e-6)
     if not len(table):

@@ -7,7 +7,8 @@ its own stays: it goes only where its neighbours repeat as well.
 
 Lines are compared exactly; empty ones don't count and stay. In a run of equal
 lines only the first remains, since its later windows repeat the first one.
-``doc_id`` identifies a text: rows that share one get the same result. Rows
+Rows that share a ``doc_id`` and their text are copies and get the same result. Of different texts
+with one ``doc_id``, the one with the smaller hash comes first. Rows
 without a ``doc_id``, null texts and texts of fewer than three lines stay as
 they are.
 """
@@ -37,25 +38,27 @@ def _emit_windows(size: int):
                 owner = lines.row[at]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.view(np.int64)), batch.column("doc_id").take(pa.array(owner + row)),
-                     pa.array((at - lines.first[owner]).astype(np.int32))], ["window", "doc_id", "start"])
+                     batch.column("text_hash").take(pa.array(owner + row)), pa.array((at - lines.first[owner]).astype(np.int32))],
+                    ["window", "doc_id", "text_hash", "start"])
     return run
 
 
 def repeated_windows(documents: DataFrame, scratch: Scratch, size: int = WINDOW_LINES) -> DataFrame:
-    """(doc_id, starts): where windows of a document repeat earlier ones, counted in lines that aren't empty."""
-    found = scratch.write(documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-                          .mapInArrow(_emit_windows(size), "window long, doc_id long, start int"), "windows")
-    first = scratch.write(found.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    """(doc_id, text_hash, starts): where windows of a text repeat earlier ones, counted in lines that aren't empty."""
+    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).where("doc_id is not null")
+    found = scratch.write(texts.mapInArrow(_emit_windows(size), "window long, doc_id long, text_hash long, start int"), "windows")
+    place = F.struct("doc_id", "text_hash", "start")
+    first = scratch.write(found.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                           .where("n > 1").select("window", "first"), "first")
-    later = found.join(broadcast_if_small(first), "window").where(F.struct("doc_id", "start") > F.col("first"))
-    return scratch.write(later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "later")
+    later = found.join(broadcast_if_small(first), "window").where(place > F.col("first"))
+    return scratch.write(later.groupBy("doc_id", "text_hash").agg(F.collect_list("start").alias("starts")), "later")
 
 
-def _drop_lines(size: int):
+def _drop_lines(size: int, starts_name: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, texts = [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
+            for text, starts in zip(batch.column("text"), batch.column(starts_name), strict=True):
                 if not starts.is_valid:
                     removed.append(0)
                     texts.append(text.as_py())
@@ -68,7 +71,7 @@ def _drop_lines(size: int):
                     at += bool(line)
                 removed.append(len(covered))
                 texts.append("\n".join(kept))
-            names = [n for n in batch.schema.names if n not in ("text", "starts")]
+            names = [n for n in batch.schema.names if n not in ("text", starts_name)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in names), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                 [*names, "text", "lines_removed"])
@@ -77,13 +80,18 @@ def _drop_lines(size: int):
 
 
 def remove_repeated_lines(documents: DataFrame, scratch: Scratch, size: int = WINDOW_LINES) -> DataFrame:
-    """``documents`` with repeated lines cut from ``text``, and a last column ``lines_removed``."""
-    kept = [f for f in documents.schema if f.name not in ("text", "lines_removed", "starts")]
+    """``documents`` with repeated lines cut from ``text``, and a last column ``lines_removed``.
+
+    A column of that name is replaced; all others pass through.
+    """
+    kept = [f for f in documents.schema if f.name not in ("text", "lines_removed")]
     schema = T.StructType([*kept, T.StructField("text", T.StringType()), T.StructField("lines_removed", T.LongType())])
-    starts = broadcast_if_small(repeated_windows(documents, scratch, size).withColumnRenamed("doc_id", "later_id"))
-    return (documents.select(*(f.name for f in kept), "text")
-            .join(starts, F.col("doc_id").cast("long") == F.col("later_id"), "left").drop("later_id")
-            .mapInArrow(_drop_lines(size), schema))
+    own = "_" * max(map(len, documents.columns)) + "repeated_"  # longer than any column's name, so it clashes with none
+    found = repeated_windows(documents, scratch, size)
+    starts = broadcast_if_small(found.select(*(F.col(c).alias(own + c) for c in found.columns)))
+    same_text = (F.col("doc_id").cast("long") == F.col(own + "doc_id")) & (F.xxhash64("text") == F.col(own + "text_hash"))
+    return (documents.select(*(f.name for f in kept), "text").join(starts, same_text, "left").drop(own + "doc_id", own + "text_hash")
+            .mapInArrow(_drop_lines(size, own + "starts"), schema))
 
 
 def texts_without_repeated_lines(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -1,6 +1,9 @@
+import time
+
 import pytest
 
 from ballast.llm import main_text
+from ballast.llm.main_text import block_features, page_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>No text</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">one</a></li><li><a href="/b">two</a></li></ul></nav><!-- <p>hidden</p> -->
@@ -47,3 +50,17 @@ def test_decoding_finds_the_best_of_all_label_rows():
 def test_a_field_without_labelled_pages_finds_nothing():
     field = main_text.BlockField().train([])
     assert field.decode(main_text.block_features(main_text.page_blocks(PAGE))) == [0] * 8
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, "<!x" * 350_000, "<div>" * 100_000 + "text", "<b>x</i>" * 120_000, "<p a='" * 170_000,
+                                  '<p a=">' * 150_000, "<script " * 130_000, "<div>x" * 20_000])
+def test_broken_pages_of_a_megabyte_take_seconds(page):
+    began = time.process_time()
+    block_features(page_blocks(page))
+    assert time.process_time() - began < 20
+
+
+@pytest.mark.parametrize("page, text", [("<p title=it's>Hello</p> you", "Hello|you"), ('<p a="x>y" b=\'>\'>Hi</p>', "Hi"), ("<p>1 < 2 <a href=x", "1 < 2"),
+                                        ('<p a = "1" "stray>A</p>', "A"), ("<p a=>B</p>", "B"), ("a<!doctype html>b", "ab")])
+def test_no_markup_stays_in_the_text(page, text):
+    assert "|".join(b.text for b in page_blocks(page)) == text

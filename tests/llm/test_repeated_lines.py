@@ -27,9 +27,16 @@ def test_same_lines_removed_as_by_reading_in_order(spark, scratch):
 
 def test_rows_without_id_copies_and_clashing_columns(spark, scratch):
     text = "a\nb\nc"
-    df = spark.createDataFrame([(None, text, 1, "s"), (2, text, 1, "s"), (2, text, 1, "s"), (3, text, 1, None)],
-                               "doc_id long, text string, lines_removed int, starts string")
+    df = spark.createDataFrame([(None, text, 1, "s", 5), (2, text, 1, "s", 5), (2, text, 1, "s", 5), (3, text, 1, None, 5)],
+                               "doc_id long, text string, lines_removed int, starts string, later_id int")
     got = lines.remove_repeated_lines(df, scratch)
-    assert got.columns == ["doc_id", "text", "lines_removed"]
+    assert got.columns == ["doc_id", "starts", "later_id", "text", "lines_removed"]
     assert sorted((r.doc_id or 0, r.text) for r in got.collect()) == [(0, text), (2, text), (2, text), (3, "")]
+    assert {(r.starts, r.later_id) for r in got.collect()} == {("s", 5), (None, 5)}
     assert lines.remove_repeated_lines(df.where("false"), scratch).count() == 0
+
+
+def test_different_texts_with_one_id_keep_what_only_they_have(spark, scratch):
+    texts = [(1, "a\nb\nc\nd"), (2, "own\ntext\nhere"), (2, "x\na\nb\nc"), (2, None), (2, "")]
+    got = lines.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"), scratch)
+    assert sorted(r.text or "" for r in got.collect()) == ["", "", "a\nb\nc\nd", "own\ntext\nhere", "x"]
