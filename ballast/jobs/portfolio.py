@@ -13,6 +13,7 @@ from ballast.jobs.common import DEFAULT_AS_OF, new_run, output_root, warehouse_k
 from ballast.operators import blueprint as B
 from ballast.operators import exports as E
 from ballast.operators import factors as R
+from ballast.operators import lots as L
 from ballast.operators import portfolio as P
 from ballast.sources.batches import BatchTable
 from ballast.sources.feeds import write_dated, write_table
@@ -142,5 +143,10 @@ def portfolio_historical_risk(spark: SparkSession, warehouse: str, as_of: str =
                                        typed_scan(spark, "universe", warehouse), as_of)
 
 
+def cost_basis(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cost, proceeds and gain of every lot sold, and the lots still open."""
+    return L.cost_basis(typed_scan(spark, "broker_trades", warehouse), as_of)
+
+
 def duplicate_portfolio_imports(spark: SparkSession, warehouse: str) -> DataFrame:
     return P.duplicate_portfolio_imports(_holdings(spark, warehouse))

@@ -83,7 +83,7 @@ def portfolio_historical_risk(holdings: DataFrame, daily_returns: DataFrame, uni
         F.coalesce(F.sum(value), F.lit(0.0)).alias("total_value"),
         *(F.coalesce(F.sum(F.when(F.col("asset_class") == c, value)), F.lit(0.0)).alias(c) for c in PROXIES))
     held = held.withColumn("_days", days.scalar())
-    held = held.withColumn("_pnl", F.array_sort(F.transform("_days", lambda d: sum((F.col(c) * d[c] for c in PROXIES), F.lit(0.0)))))
+    held = held.withColumn("_pnl", F.sort_array(F.transform("_days", lambda d: sum((F.col(c) * d[c] for c in PROXIES), F.lit(0.0)))))
     n = F.size("_pnl")
     zero = F.lit(0.0)
     mean = F.aggregate("_pnl", zero, lambda a, x: a + x) / n

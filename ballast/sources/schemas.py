@@ -53,6 +53,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "broker_exports": _schema(
         ("export_id", L), ("portfolio_id", L), ("as_of_date", DT), ("received_at", TS),
         ("positions", T.ArrayType(_schema(("symbol", S), ("quantity", D), ("price", D), ("asset_class", S))))),
+    "broker_trades": _schema(
+        ("trade_id", L), ("portfolio_id", L), ("executed_at", TS), ("side", S), ("symbol", S),
+        ("quantity", D), ("price", D), ("fee", D)),
     "broker_files": _schema(
         ("file_id", L), ("portfolio_id", L), ("received_at", TS), ("format", S), ("content", S)),
 }
