@@ -14,6 +14,7 @@ from ballast.operators import blueprint as B
 from ballast.operators import exports as E
 from ballast.operators import factors as R
 from ballast.operators import lots as L
+from ballast.operators import matching as M
 from ballast.operators import portfolio as P
 from ballast.sources.batches import BatchTable
 from ballast.sources.feeds import write_dated, write_table
@@ -150,3 +151,13 @@ def cost_basis(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF)
 
 def duplicate_portfolio_imports(spark: SparkSession, warehouse: str) -> DataFrame:
     return P.duplicate_portfolio_imports(_holdings(spark, warehouse))
+
+
+def action_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every suggestion to trim, add or reduce, from the export that first raised it to the one that settled it."""
+    return E.action_history(typed_scan(spark, "broker_exports", warehouse), typed_scan(spark, "investor_plans", warehouse))
+
+
+def portfolio_benchmark_match(spark: SparkSession, warehouse: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The index that each portfolio's shares resemble most."""
+    return M.closest_benchmark(_holdings(spark, warehouse), typed_scan(spark, "benchmark_constituents", warehouse), as_of)

@@ -61,11 +61,11 @@ def plans_or_standard(portfolios: DataFrame, plans: DataFrame) -> DataFrame:
     return joined.withColumns({c: F.when(F.col("_planned"), own[c]).otherwise(standard[c]) for c in own}).drop("_planned")
 
 
-def investor_blueprint(holdings: DataFrame, plans: DataFrame, as_of, months: int = 12, k: int = 5) -> DataFrame:
-    """One row per portfolio with holdings: the investor's profile and the snapshot under the investor's plan.
+def _planned_rows(holdings: DataFrame, plans: DataFrame, k: int) -> DataFrame:
+    """One row per portfolio with its plan, the sums the figures need, and the suggestions that follow from both.
 
-    ``holdings`` has holding_id, portfolio_id, symbol, quantity, price and
-    asset_class; ``plans`` one row per portfolio. No row depends on other portfolios.
+    ``_drifts`` are the planned classes that are off target by the threshold or more, in plan order;
+    ``_too_large`` the top positions above the limit, by rank.
     """
     value = F.col("quantity") * F.col("price")
     sums = holdings.groupBy("portfolio_id", "asset_class").agg(F.sum(value).alias("value"), F.sum(value * value).alias("_sq"))
@@ -73,22 +73,52 @@ def investor_blueprint(holdings: DataFrame, plans: DataFrame, as_of, months: int
         F.array_sort(F.collect_list(F.struct("asset_class", "value"))).alias("_sums"), F.sum("value").alias("_total"), F.sum("_sq").alias("_sq"))
     rows = plans_or_standard(one.join(P.top_array(holdings, k), "portfolio_id", "left"), plans)
 
-    total, zero = F.coalesce("_total", F.lit(0.0)), F.lit(0.0)
-    usable = total != 0
+    zero = F.lit(0.0)
     held = F.transform(F.filter("_sums", lambda x: x["asset_class"].isNotNull()),
                        lambda x: F.struct(x["asset_class"].alias("asset_class"), F.coalesce(x["value"], zero).alias("value")))
-
-    def over_classes(weight: Callable[[Column], Column]) -> Column:
-        """Σ value × weight(class), NULL classes included."""
-        return F.aggregate("_sums", zero, lambda a, x: a + F.coalesce(x["value"] * weight(x["asset_class"]), zero))
-
     rows = rows.withColumns({
         "_held": held, "_allocated": F.aggregate(held, zero, lambda a, x: a + x["value"]),
-        "_rate": F.when(usable, over_classes(lambda c: _figure(F.col("expected_returns"), "asset_class", "annual_return", c)) / total / 12).otherwise(zero),
         "top_positions": F.transform("_top", lambda x: F.struct(
             x["rank"].alias("rank"), x["symbol"].alias("symbol"), x["asset_class"].alias("asset_class"), x["value"].alias("value"),
             F.try_divide(x["value"], F.col("_total")).alias("weight")))})
 
+    def drift(t: Column) -> Column:
+        current = F.when(F.exists("_held", lambda x: x["asset_class"] == t["asset_class"]),
+                         F.try_divide(_figure(F.col("_held"), "asset_class", "value", t["asset_class"]), F.col("_allocated"))).otherwise(zero)
+        return F.struct(t["asset_class"].alias("asset_class"), t["target"].alias("target"), (current - t["target"]).alias("drift"))
+
+    return rows.withColumns({
+        "_drifts": F.filter(F.transform("policy_targets", drift), lambda d: F.abs(d["drift"]) >= F.col("rebalance_threshold")),
+        "_too_large": F.filter("top_positions", lambda x: x["weight"] > F.col("max_single_position"))})
+
+
+def suggestions(holdings: DataFrame, plans: DataFrame, k: int = 5) -> DataFrame:
+    """(portfolio_id, kind, subject): classes to ``trim`` or ``add`` and symbols to ``reduce``, each once."""
+    def item(kind: Column, subject: Column) -> Column:
+        return F.struct(kind.alias("kind"), subject.alias("subject"))
+
+    both = F.concat(F.transform("_drifts", lambda d: item(F.lower(P.direction(d["drift"])), d["asset_class"])),
+                    F.transform("_too_large", lambda x: item(F.lit("reduce"), x["symbol"])))
+    return _planned_rows(holdings, plans, k).select("portfolio_id", F.inline(F.array_distinct(both)))
+
+
+def investor_blueprint(holdings: DataFrame, plans: DataFrame, as_of, months: int = 12, k: int = 5) -> DataFrame:
+    """One row per portfolio with holdings: the investor's profile and the snapshot under the investor's plan.
+
+    ``holdings`` has holding_id, portfolio_id, symbol, quantity, price and
+    asset_class; ``plans`` one row per portfolio. No row depends on other portfolios.
+    """
+    rows = _planned_rows(holdings, plans, k)
+    total, zero = F.coalesce("_total", F.lit(0.0)), F.lit(0.0)
+    usable = total != 0
+
+    def over_classes(weight: Callable[[Column], Column]) -> Column:
+        """Σ value × weight(class), NULL classes included."""
+        return F.aggregate("_sums", zero, lambda a, x: a + F.coalesce(x["value"] * weight(x["asset_class"]), zero))
+
+    rate = F.when(usable, over_classes(lambda c: _figure(F.col("expected_returns"), "asset_class", "annual_return", c)) / total / 12).otherwise(zero)
+    rows = rows.withColumn("_rate", rate)
+
     def stress(s: Column) -> Column:
         shocks = _entries(s["shocks"], "asset_class", "shock")
         pnl = over_classes(lambda c: F.coalesce(_figure(shocks, "asset_class", "shock", c),
@@ -96,17 +126,9 @@ def investor_blueprint(holdings: DataFrame, plans: DataFrame, as_of, months: int
         return F.struct(s["name"].alias("name"), F.coalesce(s["description"], F.lit("")).alias("description"), pnl.alias("pnl"),
                         F.when(usable, pnl / total).otherwise(zero).alias("pnl_pct"))
 
-    def rebalance(t: Column) -> Column:
-        current = F.when(F.exists("_held", lambda x: x["asset_class"] == t["asset_class"]),
-                         F.try_divide(_figure(F.col("_held"), "asset_class", "value", t["asset_class"]), F.col("_allocated"))).otherwise(zero)
-        drift = current - t["target"]
-        return F.when(F.abs(drift) >= F.col("rebalance_threshold"),
-                      P.rebalance_message(drift, F.abs(drift) * total, t["asset_class"], t["target"]))
-
-    limit = F.col("max_single_position")
     actions = F.concat(
-        F.filter(F.transform("policy_targets", rebalance), lambda m: m.isNotNull()),
-        F.transform(F.filter("top_positions", lambda x: x["weight"] > limit), lambda x: P.concentration_message(x["symbol"], x["weight"], limit)),
+        F.transform("_drifts", lambda d: P.rebalance_message(d["drift"], F.abs(d["drift"]) * total, d["asset_class"], d["target"])),
+        F.transform("_too_large", lambda x: P.concentration_message(x["symbol"], x["weight"], F.col("max_single_position"))),
         F.array(*[F.lit(n) for n in P.STANDARD_NOTES]))
     projection = F.transform(F.sequence(F.lit(1), F.lit(months)), lambda m: F.struct(m.alias("month"), P.projected_value(
         total, F.col("_rate"), F.col("monthly_contribution"), m.cast("double")).alias("projected_value")))

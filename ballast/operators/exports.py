@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.functions.columns import null_if_nan
+from ballast.operators.blueprint import suggestions
 
 
 def failed_exports(exports: DataFrame) -> DataFrame:
@@ -71,3 +72,27 @@ def portfolio_pnl_history(exports: DataFrame) -> DataFrame:
     change = F.col("value") - F.lag("value").over(by_date)
     return rows.select("portfolio_id", "as_of_date", "previous_date", "value", F.round("pnl", 6).alias("pnl"),
                        F.round(change - F.col("pnl"), 6).alias("flow"))
+
+
+def action_history(exports: DataFrame, plans: DataFrame) -> DataFrame:
+    """When each suggestion to a portfolio arose and when it was settled.
+
+    Every valid export is judged on its own under the portfolio's plan, as if it
+    were a portfolio. A suggestion goes on as long as the portfolio's next valid
+    export repeats it; ``closed_on`` is the first export without it, NULL while it is open.
+    """
+    positions = exported_positions(exports).where("accepted")
+    by_export = positions.select(F.col("position").cast("long").alias("holding_id"), F.col("export_id").alias("portfolio_id"),
+                                 "symbol", "quantity", "price", "asset_class")
+    files = exports.select("export_id", "portfolio_id", "as_of_date").dropDuplicates(["export_id"])
+    plan_of_export = (files.select("export_id", "portfolio_id").join(plans, "portfolio_id").drop("portfolio_id")
+                      .withColumnRenamed("export_id", "portfolio_id"))
+    found = (suggestions(by_export, plan_of_export).withColumnRenamed("portfolio_id", "export_id")
+             .join(files.join(valid_exports(exports), "export_id"), "export_id"))
+    item = ["portfolio_id", "kind", "subject"]
+    by_date = Window.partitionBy(*item).orderBy("as_of_date")
+    goes_on = F.lag("valid_to").over(by_date).eqNullSafe(F.col("as_of_date"))
+    runs = found.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(by_date))
+    return runs.groupBy(*item, "_run").agg(
+        F.min("as_of_date").alias("opened_on"), F.max_by("valid_to", "as_of_date").alias("closed_on"),
+        F.count(F.lit(1)).alias("exports")).drop("_run")

@@ -312,13 +312,14 @@ def projection_rows(summary: DataFrame, contribution: float, months: int) -> Dat
                     .alias("projected_value")))
 
 
-def _direction(drift: Column) -> Column:
+def direction(drift: Column) -> Column:
+    """What to do about a class's drift from its target."""
     return F.when(drift > 0, F.lit("Trim")).otherwise(F.lit("Add"))
 
 
 def rebalance_message(drift: Column, amount: Column, asset_class: Column, target: Column) -> Column:
     """Advice on a class whose weight has drifted from its target."""
-    return F.concat(_direction(drift), F.lit(" approximately $"), amount_text(amount), F.lit(" in "), asset_class,
+    return F.concat(direction(drift), F.lit(" approximately $"), amount_text(amount), F.lit(" in "), asset_class,
                     F.lit(" to move toward "), percent_text(target, 0), F.lit(" target."))
 
 
@@ -333,12 +334,11 @@ def _rebalance_rows(targets: tuple[tuple[str, float], ...], threshold: float) ->
             F.try_divide(held_value, F.col("allocated_value")))
         drift = current - F.lit(float(target))
         amount = F.abs(drift) * total
-        direction = _direction(drift)
         message = rebalance_message(drift, amount, F.lit(asset_class), F.lit(float(target)))
         rows.append(F.when(current.isNotNull() & (F.abs(drift) >= F.lit(float(threshold))),
                            F.struct(F.lit(i + 1).alias("ordinal"),
                                     F.lit(asset_class).alias("asset_class"),
-                                    drift.alias("drift"), direction.alias("direction"),
+                                    drift.alias("drift"), direction(drift).alias("direction"),
                                     amount.alias("amount"), message.alias("message"))))
     return F.filter(F.array(*rows), lambda x: x.isNotNull())
 
