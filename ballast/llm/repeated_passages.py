@@ -17,9 +17,10 @@ The reference is far too large for one machine, so it is indexed in two steps:
 2. The windows behind those anchors are indexed with the smallest ``doc_id``
    that has them.
 
-``doc_id`` identifies a text: rows that share one are taken as copies of each
-other and get the same result. A row without a ``doc_id`` loses nothing and
-is no reference. Null, empty and short texts have no windows and stay whole.
+Rows that share a ``doc_id`` and their text are copies and get the same result.
+Different texts with one ``doc_id`` are judged each by its own words, and none is
+a reference for the others. A row without a ``doc_id`` loses nothing and is no
+reference. Null, empty and short texts have no windows and stay whole.
 """
 
 from __future__ import annotations
@@ -38,6 +39,16 @@ WINDOW = 13
 ANCHOR = 5
 
 
+def _told_apart(documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """doc_id, text and ``version``: a hash of the text where different texts share the id, else 0."""
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    content = F.xxhash64(F.coalesce("text", F.lit("")))
+    several = scratch.write(documents.groupBy("doc_id").agg(F.min(content).alias("least"), F.max(content).alias("greatest"))
+                            .where("least < greatest").select("doc_id", F.lit(True).alias("several")), "several")
+    return documents.join(broadcast_if_small(several), "doc_id", "left").select(
+        "doc_id", "text", F.when(F.col("several"), content).otherwise(F.lit(0)).alias("version"))
+
+
 def _window_anchors(words: Words, size: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
     """(first word, anchor hash) of every window of ``size`` words, by doubling the minimum's reach."""
     n = len(words.hashes) - size + 1
@@ -56,7 +67,7 @@ def _window_anchors(words: Words, size: int, anchor: int) -> tuple[np.ndarray, n
 def _emit_anchors(size: int, anchor: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id")
+            ids, versions = batch.column("doc_id"), batch.column("version")
             for row, body, offsets in text_slices(batch.column("text")):
                 words = Words(body, offsets)
                 at, least = _window_anchors(words, size, anchor)
@@ -65,15 +76,15 @@ def _emit_anchors(size: int, anchor: int):
                 begin = at[new] - words.first[owner[new]]
                 count = np.diff(np.r_[new, len(at)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(least[new].view(np.int64)), ids.take(pa.array(owner[new] + row)),
-                     pa.array(begin << 32 | (begin + count))], ["anchor", "doc_id", "span"])
+                    [pa.array(least[new].view(np.int64)), ids.take(pa.array(owner[new] + row)), versions.take(pa.array(owner[new] + row)),
+                     pa.array(begin << 32 | (begin + count))], ["anchor", "doc_id", "version", "span"])
     return run
 
 
 def _emit_windows(size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, spans = batch.column("doc_id"), batch.column("spans")
+            ids, versions, spans = (batch.column(c) for c in ("doc_id", "version", "spans"))
             for row, body, offsets in text_slices(batch.column("text")):
                 words = Words(body, offsets)
                 at, found = words.windows(size)
@@ -87,8 +98,8 @@ def _emit_windows(size: int):
                 at, found = at[keep], found[keep]
                 owner = words.row[at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), ids.take(pa.array(owner + row)),
-                     pa.array((at - words.first[owner]).astype(np.int32))], ["window", "doc_id", "start"])
+                    [pa.array(found.view(np.int64)), ids.take(pa.array(owner + row)), versions.take(pa.array(owner + row)),
+                     pa.array((at - words.first[owner]).astype(np.int32))], ["window", "doc_id", "version", "start"])
     return run
 
 
@@ -108,36 +119,40 @@ def _parse(size: int):
             new = np.flatnonzero(new)
             last = np.r_[new[1:], len(start)][:len(new)] - 1
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row[new])), pa.array(start[new].astype(np.int32)),
+                [*(batch.column(c).take(pa.array(row[new])) for c in ("doc_id", "version")), pa.array(start[new].astype(np.int32)),
                  pa.array((start[last] + size).astype(np.int32)), pa.array(source[new])],
-                ["doc_id", "begin", "end", "source"])
+                ["doc_id", "version", "begin", "end", "source"])
     return run
 
 
-def repeated_factors(documents: DataFrame, scratch: Scratch, size: int = WINDOW,
-                     anchor: int = ANCHOR) -> DataFrame:
+def repeated_factors(documents: DataFrame, scratch: Scratch, size: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """Factors of at least ``size`` words that occur in a document with a smaller id.
 
     One row per factor: doc_id, its words from ``begin`` up to ``end``
     (exclusive, counted from 0), and ``source``, the first document with them.
+    ``version`` tells different texts with one id apart.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    return _factors(_told_apart(documents, scratch), scratch, size, anchor)
+
+
+def _factors(documents: DataFrame, scratch: Scratch, size: int, anchor: int) -> DataFrame:
+    documents = documents.where("doc_id is not null")
     anchors = scratch.write(
-        documents.mapInArrow(_emit_anchors(size, anchor), "anchor long, doc_id long, span long"), "anchors")
+        documents.mapInArrow(_emit_anchors(size, anchor), "anchor long, doc_id long, version long, span long"), "anchors")
     shared = scratch.write(
         anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last").select("anchor"), "shared")
     spans = scratch.write(anchors.join(broadcast_if_small(shared), "anchor")
-                          .groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "spans")
+                          .groupBy("doc_id", "version").agg(F.collect_list("span").alias("spans")), "spans")
     scratch.drop("anchors")
     small = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= 2 * BROADCAST_ROWS
-    found = scratch.write(documents.join(F.broadcast(spans) if small else spans, "doc_id")
-                          .mapInArrow(_emit_windows(size), "window long, doc_id long, start int"), "windows")
+    found = scratch.write(documents.join(F.broadcast(spans) if small else spans, ["doc_id", "version"])
+                          .mapInArrow(_emit_windows(size), "window long, doc_id long, version long, start int"), "windows")
     index = scratch.write(found.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
                           .where("source < last").select("window", "source"), "index")
-    hits = (found.join(index, "window").where("doc_id > source").groupBy("doc_id")
+    hits = (found.join(index, "window").where("doc_id > source").groupBy("doc_id", "version")
             .agg(F.collect_list(F.struct("start", "source")).alias("hits")))
-    factors = scratch.write(hits.mapInArrow(_parse(size), "doc_id long, begin int, end int, source long"), "factors")
+    factors = scratch.write(hits.mapInArrow(_parse(size), "doc_id long, version long, begin int, end int, source long"), "factors")
     scratch.drop("windows")
     return factors
 
@@ -169,9 +184,10 @@ def remove_repeated_passages(documents: DataFrame, scratch: Scratch, size: int =
     Returns doc_id, n_words, n_removed and ``kept``, the other words joined by
     single spaces, for every row of ``documents``.
     """
-    cuts = scratch.write(repeated_factors(documents, scratch, size).groupBy("doc_id")
+    documents = _told_apart(documents, scratch)
+    cuts = scratch.write(_factors(documents, scratch, size, ANCHOR).groupBy("doc_id", "version")
                          .agg(F.collect_list(F.struct("begin", "end")).alias("cuts")), "cuts")
-    return (documents.select("doc_id", "text").join(broadcast_if_small(cuts), "doc_id", "left")
+    return (documents.join(broadcast_if_small(cuts), ["doc_id", "version"], "left").drop("version")
             .mapInArrow(_drop_words, "doc_id long, n_words long, n_removed long, kept string"))
 
 

@@ -36,3 +36,13 @@ def test_factors_cover_shared_runs_and_name_their_first_document(spark, scratch)
 def test_empty_table_and_extra_columns(spark, scratch):
     df = spark.createDataFrame([], "doc_id long, text string, window long, anchor long, cuts string")
     assert passages.remove_repeated_passages(df, scratch).collect() == []
+
+
+def test_texts_with_one_id_are_judged_each_by_its_own_words(spark, scratch):
+    shared, other = " ".join(f"s{i}" for i in range(15)), " ".join(f"o{i}" for i in range(40))
+    rows = [(1, shared), (2, "short"), (2, f"a b {shared} c"), (2, other), (2, None), (2, f"a b {shared} c"), (3, f"{other} z"), (None, shared)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = passages.remove_repeated_passages(df, scratch).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed, r.kept) for r in got) == sorted(
+        [(1, 15, 0, shared), (2, 1, 0, "short"), (2, 18, 15, "a b c"), (2, 18, 15, "a b c"), (2, 40, 0, other), (2, 0, 0, ""),
+         (3, 41, 40, "z"), (0, 15, 0, shared)])
