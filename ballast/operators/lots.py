@@ -42,10 +42,11 @@ def cost_basis(trades: DataFrame, as_of) -> DataFrame:
     trade = F.struct("trade_id", "units", "price", "fee")
     borders = (split.where("covered > 0").withColumn("border", F.sum("covered").over(same_side))
                .groupBy(*held, "border").agg(F.max(F.when(bought, trade)).alias("buy"), F.max(F.when(~bought, trade)).alias("sell")))
-    along = Window.partitionBy(*held).orderBy("border")
-    ahead = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    met = borders.select(*held, (F.col("border") - F.coalesce(F.lag("border").over(along), F.lit(0))).alias("closed"),
-                         *(F.first(c, ignorenulls=True).over(ahead).alias(c) for c in ("buy", "sell")))
+    # from the last border back, so that the trade ahead is the last one seen and every frame only grows
+    back = Window.partitionBy(*held).orderBy(F.desc("border"))
+    seen = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = borders.select(*held, (F.col("border") - F.coalesce(F.lead("border").over(back), F.lit(0))).alias("closed"),
+                         *(F.last(c, ignorenulls=True).over(seen).alias(c) for c in ("buy", "sell")))
     rest = split.where("uncovered > 0").select(*held, F.col("uncovered").alias("closed"), trade.alias("sell"))
     share = lambda t: F.col("closed") / F.col(f"{t}.units") * F.col(f"{t}.fee")
     quantity = F.col("closed") / 1000

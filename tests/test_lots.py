@@ -57,3 +57,9 @@ def test_same_lots_as_trade_by_trade(spark):
         assert (r["portfolio_id"], r["symbol"], round(r["quantity"] * 1000)) == (portfolio, symbol, units)
         assert close(r["cost"], cost) and close(r["proceeds"], proceeds) and close(r["gain"], gain)
     assert cost_basis(df.where("false"), until).count() == 0
+
+
+def test_no_trade_is_compared_with_all_later_ones(spark):
+    trades = spark.createDataFrame([(1, 1, START, "buy", "AAAA", 1.0, 2.0, 0.0)], TABLE_SCHEMAS["broker_trades"])
+    plan = cost_basis(trades, dt.date(2026, 2, 5))._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
