@@ -7,6 +7,9 @@ bucket: a point falls in the bucket of its date, an interval is replicated into
 each month it overlaps (clipped to the span of the points). The equi-join then
 runs on ``keys + bucket`` and the range test removes the few extra pairs. Each
 matching pair is produced exactly once, because a point has exactly one bucket.
+
+Both sides are shuffled. Spark judges a table by the size of its compressed files, which says little
+about the intervals after their replication, and would send them whole to every executor.
 """
 
 from __future__ import annotations
@@ -48,4 +51,4 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: list[str], poin
     d = F.col(point_date)
     inside = (d >= F.col(start)) & (F.col(end).isNull() | ((d <= F.col(end)) if end_inclusive
                                                            else (d < F.col(end))))
-    return bucketed.join(spread, keys + [_BUCKET], "inner").where(inside).drop(_BUCKET)
+    return bucketed.join(spread.hint("merge"), keys + [_BUCKET], "inner").where(inside).drop(_BUCKET)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ballast.operators import composition as C
 from ballast.operators import performance as PF
 from ballast.operators import quality as Q
+from ballast.operators.joins import interval_join
 from ballast.sources.schemas import TABLE_SCHEMAS
 
 D = dt.date
@@ -162,6 +164,15 @@ def test_valuation_trend_uses_fundamentals_known_then(spark):
     assert out == {D(2026, 1, 1): 10.0, D(2026, 4, 1): 20.0}
 
 
+def test_replicated_intervals_are_not_sent_whole_to_every_task(spark):
+    points = spark.range(3).select("id", F.lit(D(2026, 2, 1)).alias("day"))
+    intervals = spark.range(2).select("id", F.lit(D(2026, 1, 1)).alias("since"), F.lit(D(2026, 3, 1)).alias("until"))
+    joined = interval_join(points, intervals, ["id"], "day", "since", "until", end_inclusive=False)
+    assert joined.count() == 2
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_price_vs_sma_needs_n_rows(spark):
     rows = [(D(2026, 1, 1) + dt.timedelta(days=i), "AAA", 1.0, 1.0, float(i + 1), 1.0, "PX")
             for i in range(5)]
