@@ -21,11 +21,12 @@ def write_csv_feed(table: DataFrame, path: str, name: str) -> tuple[str, str, in
     """Write ``table`` as the single file ``<path>/<name>.csv``; returns its name, header line and number of records.
 
     Fields are quoted where they must be. NULL is an empty field and empty text a quoted one, so the file
-    reads back as the same rows. Feeds are dashboard tables, which fit one file.
+    reads back as the same rows. Feeds are dashboard tables, which fit one file. One task writes the
+    finished rows; the table itself is computed in as many tasks as ever.
     """
     spark, folder, file = table.sparkSession, os.path.join(path, f"_{name}"), os.path.join(path, f"{name}.csv")
     options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    table.coalesce(1).write.options(**options, emptyValue='""').csv(folder)
+    table.repartition(1).write.options(**options, emptyValue='""').csv(folder)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     files = hadoop.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     (part,) = files.globStatus(hadoop.Path(folder, "part-*"))

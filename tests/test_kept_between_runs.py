@@ -155,6 +155,12 @@ def test_csv_feed_with_text_of_every_kind(spark, tmp_path):
     assert write_csv_feed(spark.createDataFrame([], "note string, value double"), str(tmp_path), "none") == ("none", "note,value", 0)
 
 
+def test_one_file_does_not_mean_one_task_for_the_whole_table(spark, tmp_path):
+    table = spark.range(0, 40, 1, 4).select(F.spark_partition_id().alias("task"))
+    assert write_csv_feed(table, str(tmp_path), "tasks") == ("tasks", "task", 40)
+    assert spark.read.option("header", "true").csv(f"{tmp_path}/tasks.csv").distinct().count() == 4
+
+
 def test_broker_exports_become_one_holdings_history(spark, outputs, tmp_path):
     day, at = dt.date, dt.datetime
     held = [(" abcd ", 2.0, 10.0, " Equities"), ("CASH", None, 1.0, "cash"), ("  ", 1.0, 1.0, None), ("X", 1.0, float("nan"), "")]
