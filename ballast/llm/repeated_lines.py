@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ballast.llm.storage import Scratch, broadcast_if_small
+from ballast.llm.storage import BROADCAST_ROWS, Scratch, broadcast_if_small
 from ballast.llm.text import NEW_LINE, Words, release_memory, text_slices
 
 WINDOW_LINES = 3
@@ -88,7 +88,10 @@ def remove_repeated_lines(documents: DataFrame, scratch: Scratch, size: int = WI
     schema = T.StructType([*kept, T.StructField("text", T.StringType()), T.StructField("lines_removed", T.LongType())])
     own = "_" * max(map(len, documents.columns)) + "repeated_"  # longer than any column's name, so it clashes with none
     found = repeated_windows(documents, scratch, size)
-    starts = broadcast_if_small(found.select(*(F.col(c).alias(own + c) for c in found.columns)))
+    starts = found.select(*(F.col(c).alias(own + c) for c in found.columns))
+    places = found.agg(F.coalesce(F.sum(F.size("starts") + 1), F.lit(0))).first()[0]  # a row holds a list of any length
+    # a larger table is shuffled, and hashed rather than sorted, so that whole texts are never sorted
+    starts = F.broadcast(starts) if places <= BROADCAST_ROWS else starts.hint("shuffle_hash")
     same_text = (F.col("doc_id").cast("long") == F.col(own + "doc_id")) & (F.xxhash64("text") == F.col(own + "text_hash"))
     return (documents.select(*(f.name for f in kept), "text").join(starts, same_text, "left").drop(own + "doc_id", own + "text_hash")
             .mapInArrow(_drop_lines(size, own + "starts"), schema))

@@ -40,3 +40,12 @@ def test_different_texts_with_one_id_keep_what_only_they_have(spark, scratch):
     texts = [(1, "a\nb\nc\nd"), (2, "own\ntext\nhere"), (2, "x\na\nb\nc"), (2, None), (2, "")]
     got = lines.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"), scratch)
     assert sorted(r.text or "" for r in got.collect()) == ["", "", "a\nb\nc\nd", "own\ntext\nhere", "x"]
+
+
+def test_long_lists_of_repeats_are_shuffled_instead_of_broadcast(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lines, "BROADCAST_ROWS", 50)
+    documents = [(i, "\n".join(map(str, range(i, 100)))) for i in range(3)]
+    got = lines.remove_repeated_lines(spark.createDataFrame(documents, "doc_id long, text string"), scratch)
+    assert {r.doc_id: (r.lines_removed, r.text) for r in got.collect()} == expected(documents)
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
