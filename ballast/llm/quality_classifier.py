@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.llm.quality_rules import CHARACTER_CLASS, Rules, text_ngrams, row_sums
+from ballast.llm.quality_rules import SYMBOL, Rules, row_sums, text_ngrams
 from ballast.llm.text import SPACE, mix, text_slices
 
 SAMPLE_TEXTS = 2500
@@ -35,6 +35,25 @@ MOST_WRONG = 0.01
 BAD, ABSTAIN, GOOD = 0, 1, 2
 LABELLERS = 11
 POWERS = 3**np.arange(LABELLERS)
+#: Characters of an n-gram, and the classes they are folded into.
+ORDER = 4
+CLASSES = 40
+
+
+def _character_classes() -> np.ndarray:
+    """Lower-case letters, capitals, digits, space, full stop and comma, other marks, symbols, other scripts by low bits."""
+    classes = np.full(256, 30, np.int32)
+    classes[ord("a"):ord("z") + 1] = np.arange(26)
+    classes[ord("A"):ord("Z") + 1] = 26
+    classes[ord("0"):ord("9") + 1] = 27
+    classes[SPACE] = 28
+    classes[[ord("."), ord(",")]] = 29
+    classes[SYMBOL] = 31
+    classes[128:] = 32 + np.arange(128) % 8
+    return classes
+
+
+CHARACTER_CLASS = _character_classes()
 
 
 def _shares(body: np.ndarray, offsets: np.ndarray) -> tuple[Rules, dict[str, np.ndarray]]:
@@ -106,8 +125,8 @@ def _rule_slots(shares: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _ngram_slots(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    row, codes = text_ngrams(body, offsets)
-    return row, (codes.astype(np.int64) * 0x9E3779B1 >> 8) % FEATURES
+    row, codes = text_ngrams(CHARACTER_CLASS[body], offsets, ORDER, CLASSES)
+    return row, (codes * 0x9E3779B1 >> 8) % FEATURES
 
 
 def _patterns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

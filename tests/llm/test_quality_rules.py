@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ballast.llm import quality_rules as rules
 
@@ -52,6 +53,43 @@ def test_few_texts_in_another_script_are_kept_and_their_odd_ones_rejected(spark,
     assert not any(got[i] for i in range(len(rows) - len(odd), len(rows)))
 
 
+def test_each_letter_counts_in_any_script(spark, scratch):
+    rng = random.Random(8)
+    cyrillic, other = (str.maketrans("barinotelué", letters) for letters in ("баринотелуэ", "СИшРХЦъЭУыѕ"))
+    rows = [(i, f"{invented(rng, 40)}.\n{invented(rng, 30)}.".translate(cyrillic), "xx") for i in range(300)]
+    # made up for the test: the same syllables in other letters, as after a wrong decoding
+    rows.append((300, f"{invented(rng, 40)}.\n{invented(rng, 30)}.".translate(other), "xx"))
+    got = {r.doc_id: r.kept for r in rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), scratch).collect()}
+    assert [i for i in got if not got[i]] == [300]
+
+
+def test_costs_equal_a_model_made_in_one_piece_also_without_frequent_ngrams(spark, scratch, monkeypatch):
+    rng = random.Random(9)
+    rows = [(i % 50, f"{invented(rng, 30)}. É{i}", "xx") for i in range(60)] + [(None, "#ba " * 3, None), (7, None, None), (8, "ba", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    halves = documents.select("text", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"))
+    found = [Counter(), Counter()]
+    for r in halves.where("text like '%É%'").collect():
+        data = r.text.encode()
+        found[r.half].update(int.from_bytes(data[i:i + rules.ORDER]) for i in range(len(data) - rules.ORDER + 1))
+    costs = rules.ngram_costs(halves, scratch).toPandas().sort_values("code")
+    assert set(costs["code"]) >= set(found[0] + found[1])
+    for counts, column in zip(found, rules.HALVES, strict=True):
+        codes = np.array(sorted(counts))
+        model = rules.KneserNey(codes, np.array([counts[c] for c in codes]), order=rules.ORDER)
+        want = -rules.COST_UNIT * model._look_up(costs["code"].to_numpy(), rules.ORDER)
+        assert np.abs(costs[column] - want).max() <= 2
+
+    def scores():
+        return Counter(tuple(r) for r in rules.score_documents(documents, scratch).collect())
+
+    whole = scores()
+    assert sum(whole.values()) == len(rows)
+    for most in (500, 0):
+        monkeypatch.setattr(rules, "HEAD_NGRAMS", most)
+        assert scores() == whole
+
+
 def test_script_of_most_letters():
     texts = ["plain", "Привет, abc", "καλημέρα", "123 !", "", None, "नमस्ते"]
     assert [rules.text_script(t) for t in texts] == ["LATIN", "CYRILLIC", "GREEK", "LATIN", "LATIN", "LATIN", "DEVANAGARI"]
